@@ -22,11 +22,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, decl: S.Table) -> DataFrame:
+def conform(df: DataFrame, decl: S.Table, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select the declared columns in declared order with declared types.
 
     A declared column missing from the data reads as NULL; undeclared columns
-    are dropped.  Values are not changed otherwise.
+    are dropped, except those named in ``keep``.  Values are not changed.
     """
     present = set(df.columns)
     cols = []
@@ -35,7 +35,7 @@ def conform(df: DataFrame, decl: S.Table) -> DataFrame:
             cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
         else:
             cols.append(F.lit(None).cast(c.dtype).alias(c.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
