@@ -60,3 +60,14 @@ def test_email_chain_within_batch(spark):
     got = {r[0]: (r[2], r[4]) for r in rows_of(applied.outcomes)}
     assert got == {1: ("unique", 0), 2: ("ok", 1), 3: ("ok", 1), 4: ("unique", 0), 5: ("ok", 1),
                    6: ("ok", 3), 7: ("noop", 0), 8: ("ok", 1), 9: ("not_found", 0)}
+
+
+def test_repartitioned_input_changes_nothing(spark):
+    root = data_dir("sf0.001")
+    db = Tables(spark, root)
+    reqs = distinct_requests(db["contact_requests"])
+    one = Q.apply_requests(db["contacts"], db["phones"], reqs)
+    many = Q.apply_requests(db["contacts"].repartition(3), db["phones"].repartition(5), reqs.repartition(7))
+    assert same_bag(rows_of(one.outcomes), rows_of(many.outcomes))
+    assert same_bag(rows_of(one.contacts), rows_of(many.contacts))
+    assert same_bag(rows_of(one.phones), rows_of(many.phones))
