@@ -21,21 +21,25 @@ with joins, windows and aggregates instead:
   so after k rounds the first k candidates are settled and the fixed point is
   exactly the sequential result; in practice a few rounds suffice.
 
+The per-key scans (per email, client, or client and number) are bucketed by
+time (``cadenza.operators.scans``), so one email or client holding a large
+share of the log still spreads over many tasks.
+
 Statuses: ``ok``, ``noop``, ``not_null``, ``too_long``, ``unique``,
 ``foreign_key``, ``not_found``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza import schema as S
 from cadenza.functions.text import length_without_trailing_spaces, supplied
-from cadenza.plans.directory import distinct_requests, read_log
+from cadenza.operators.scans import last_before, next_after, running_sum
+from cadenza.plans.directory import distinct_requests
 from cadenza.sources.tables import Tables, checkpoint_root, fresh_root, write_table
 
 FAR_PAST = -(2**62)
@@ -114,9 +118,7 @@ def _holders_sweep(intervals: DataFrame, queries: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("seq"))
     asks = queries.select("email", F.col("ord").alias("t"), F.lit(0).alias("typ"),
                           F.lit(0).alias("delta"), "seq")
-    w = (Window.partitionBy("email").orderBy("t", "typ")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = plus.unionByName(minus).unionByName(asks).withColumn("holders", F.sum("delta").over(w))
+    swept = running_sum(plus.unionByName(minus).unionByName(asks), ["email"], ["t", "typ"], "delta", "holders")
     return swept.where(F.col("typ") == 0).select("seq", "holders")
 
 
@@ -137,10 +139,9 @@ def _resolve_emails(cands: DataFrame, cstate: DataFrame, spark: SparkSession) ->
         cur = cands.join(ok, "seq")
         ok_changes = cur.where((F.col("op") == "change") & F.col("ok")).select("client_id", "ord", "email")
         ok_adds = cur.where((F.col("op") == "add") & F.col("ok")).select("ord", "email")
-        per_client = Window.partitionBy("client_id").orderBy("ord")
         dels = cstate.select("client_id", "del_ord")
         change_iv = (
-            ok_changes.withColumn("next", F.lead("ord").over(per_client))
+            next_after(ok_changes.withColumn("__v", F.col("ord")), ["client_id"], ["ord"], "__v", "next")
             .join(dels, "client_id", "left")
             .select("client_id", "email", F.col("ord").alias("start"),
                     F.coalesce(F.least("next", "del_ord"), F.lit(FAR_FUTURE)).alias("end"))
@@ -159,10 +160,8 @@ def _resolve_emails(cands: DataFrame, cstate: DataFrame, spark: SparkSession) ->
                                      F.lit(None).cast("bigint").alias("seq")).unionByName(
             changes.select("client_id", "ord", F.lit(0).alias("typ"),
                            F.lit(None).cast("string").alias("email"), "seq"))
-        before = (Window.partitionBy("client_id").orderBy("ord", "typ")
-                  .rowsBetween(Window.unboundedPreceding, -1))
         own = (
-            own_rows.withColumn("last_email", F.last("email", ignorenulls=True).over(before))
+            last_before(own_rows, ["client_id"], ["ord", "typ"], "email", "last_email")
             .where(F.col("typ") == 0)
             .join(cstate.select("client_id", "email0"), "client_id", "left")
             .select("seq", F.coalesce("last_email", "email0").alias("own_email"))
@@ -245,10 +244,9 @@ def apply_requests(
                             F.lit(1).alias("is_item")).unionByName(
         dp.select(F.lit(None).cast("bigint").alias("phone_id"), "client_id", "phone_number",
                   F.col("ord").alias("t"), F.lit(0).alias("is_item")))
-    after = (Window.partitionBy("client_id", "phone_number").orderBy("t")
-             .rowsBetween(1, Window.unboundedFollowing))
+    events = timeline.withColumn("__v", F.when(F.col("is_item") == 0, F.col("t")))
     fates = (
-        timeline.withColumn("next_dp", F.min(F.when(F.col("is_item") == 0, F.col("t"))).over(after))
+        next_after(events, ["client_id", "phone_number"], ["t"], "__v", "next_dp")
         .where(F.col("is_item") == 1)
         .join(cstate.select("client_id", "del_ord"), "client_id", "left")
         .withColumn("removed_at", F.least("next_dp", "del_ord"))

@@ -71,3 +71,16 @@ def test_repartitioned_input_changes_nothing(spark):
     assert same_bag(rows_of(one.outcomes), rows_of(many.outcomes))
     assert same_bag(rows_of(one.contacts), rows_of(many.contacts))
     assert same_bag(rows_of(one.phones), rows_of(many.phones))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_small_buckets_give_the_same_result(spark, monkeypatch, scale):
+    from cadenza.operators import scans
+    monkeypatch.setattr(scans, "BUCKET_SPAN", 5)
+    root = data_dir(scale)
+    contacts, phones, reqs = load(root)
+    want, want_contacts, want_phones = simulate(contacts, phones, reqs)
+    db = Tables(spark, root)
+    applied = Q.apply_requests(db["contacts"], db["phones"], distinct_requests(db["contact_requests"]))
+    assert {r[0]: r for r in rows_of(applied.outcomes.drop("ord"))} == want
+    assert same_bag(rows_of(applied.phones), want_phones)
