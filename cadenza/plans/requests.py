@@ -133,6 +133,8 @@ def _resolve_emails(cands: DataFrame, cstate: DataFrame, spark: SparkSession) ->
     )
     changes = cands.where(F.col("op") == "change")
     ok = cands.select("seq", F.lit(True).alias("ok")).checkpoint(eager=True)
+    if ok.limit(1).count() == 0:
+        return ok, 0
     rounds = 0
     while True:
         rounds += 1
@@ -194,7 +196,7 @@ def apply_requests(
     """
     spark = requests.sparkSession
     checkpoint_root(spark)
-    r = requests.withColumn("ord", F.col(order).cast("bigint")).checkpoint(eager=True)
+    r = requests.withColumn("ord", F.col(order).cast("bigint"))
 
     # Ids of new rows: above every id stored or named by a request, so no
     # request can refer to a client it did not see, and increasing with seq.
