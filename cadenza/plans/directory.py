@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,6 +168,52 @@ def duplicate_artist_names_at(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_artist_names(Tables(spark, root))
 
 
+DUPLICATE_CLIENT_PHONES_SQL = """
+WITH k AS (
+    SELECT client_id, phone_id, phone_number, regexp_replace(phone_number, '[^0-9]', '', 'g') AS digits
+    FROM phones WHERE client_id IS NOT NULL AND phone_number IS NOT NULL),
+n AS (
+    SELECT client_id, phone_id, phone_number,
+           CASE WHEN length(digits) = 11 AND digits[1] = '8' THEN '7' || digits[2:] ELSE digits END AS phone_key
+    FROM k)
+SELECT client_id, phone_key, list(phone_id ORDER BY phone_id) AS phone_ids, count(*) AS phone_count,
+       count(DISTINCT phone_number) AS formats
+FROM n WHERE phone_key <> '' GROUP BY client_id, phone_key HAVING count(*) >= 2
+"""
+
+
+def phone_key(col: str) -> Column:
+    """Digits of a phone number, with a domestic 11-digit '8...' written as '7...'.
+
+    '+7 (912) 345-67-89', '89123456789' and '+79123456789' share one key.
+    """
+    digits = F.regexp_replace(F.col(col), "[^0-9]", "")
+    return F.when((F.length(digits) == 11) & digits.startswith("8"),
+                  F.concat(F.lit("7"), F.substring(digits, 2, 10))).otherwise(digits)
+
+
+def duplicate_client_phones(db: Db) -> DataFrame:
+    """Phone rows of one client that hold the same number, however it is written.
+
+    One row per (client, number key) held by two or more phone rows, with the
+    phone ids and how many different spellings occur, for directory clean-up.
+    """
+    keyed = db["phones"].where(F.col("client_id").isNotNull() & F.col("phone_number").isNotNull()).select(
+        "client_id", "phone_id", "phone_number", phone_key("phone_number").alias("phone_key"))
+    return (
+        keyed.where(F.col("phone_key") != "")
+        .groupBy("client_id", "phone_key")
+        .agg(F.array_sort(F.collect_list("phone_id")).alias("phone_ids"),
+             F.count(F.lit(1)).alias("phone_count"),
+             F.countDistinct("phone_number").alias("formats"))
+        .where(F.col("phone_count") >= 2)
+    )
+
+
+def duplicate_client_phones_at(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_client_phones(Tables(spark, root))
+
+
 # --- request log ------------------------------------------------------------------
 
 INSERT_CHILDREN_SQL = """

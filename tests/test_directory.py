@@ -14,6 +14,7 @@ CASES = [
     ("duplicate_artist_names", D.duplicate_artist_names, D.DUPLICATE_ARTIST_NAMES_SQL),
     ("insert_children", D.insert_children, D.INSERT_CHILDREN_SQL),
     ("assign_ids", D.assign_ids, D.ASSIGN_IDS_SQL),
+    ("duplicate_client_phones", D.duplicate_client_phones, D.DUPLICATE_CLIENT_PHONES_SQL),
 ]
 
 
@@ -67,3 +68,12 @@ def test_arrival_audit_many_partitions(spark):
     log = D.read_log(spark, root, "contact_requests")
     got = sorted(rows_of(D.request_arrival_audit_from(log.repartition(5))))
     assert got == brute_force_arrival(root)
+
+
+def test_phone_key_joins_spellings(spark):
+    # Made-up numbers in three spellings of one line and one other line.
+    df = spark.createDataFrame([(1, 5, "+7 (912) 345-67-89"), (2, 5, "89123456789"), (3, 5, "+79123456789"),
+                                (4, 5, "+380441234567"), (5, 6, "89123456789")],
+                               "phone_id long, client_id long, phone_number string")
+    got = rows_of(D.duplicate_client_phones({"phones": df}))
+    assert got == [(5, "79123456789", (1, 2, 3), 3, 3)]
