@@ -122,7 +122,7 @@ def _holders_sweep(intervals: DataFrame, queries: DataFrame) -> DataFrame:
     return swept.where(F.col("typ") == 0).select("seq", "holders")
 
 
-def _resolve_emails(cands: DataFrame, cstate: DataFrame, spark: SparkSession) -> tuple[DataFrame, int]:
+def _resolve_emails(cands: DataFrame, cstate: DataFrame) -> tuple[DataFrame, int]:
     """Accept or refuse every email-bearing add and change (see module notes)."""
     emails = cands.select("email").distinct()
     # Stored holders of the emails in question; the rest of the directory cannot clash.
@@ -227,7 +227,7 @@ def apply_requests(
 
     # --- email acceptance -----------------------------------------------------
     cands = rc.where(F.col("pre") == "candidate").select("seq", "ord", "op", "client_id", "email")
-    accepted, rounds = _resolve_emails(cands, cstate, spark)
+    accepted, rounds = _resolve_emails(cands, cstate)
     settled = rc.join(accepted, "seq", "left").withColumn(
         "status",
         F.when(F.col("pre") == "candidate", F.when(F.col("ok"), "ok").otherwise("unique"))

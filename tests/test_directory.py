@@ -1,7 +1,6 @@
 import pyarrow.parquet as pq
 import pytest
 
-from cadenza.plans import catalogue as C
 from cadenza.plans import directory as D
 from cadenza.sources.tables import Tables
 from conftest import data_dir
