@@ -135,39 +135,49 @@ def _resolve_emails(cands: DataFrame, cstate: DataFrame) -> tuple[DataFrame, int
     ok = cands.select("seq", F.lit(True).alias("ok")).checkpoint(eager=True)
     if ok.limit(1).count() == 0:
         return ok, 0
+    # Without email changes no client's email moves, so the per-client scans
+    # (interval ends, own email) are skipped and stored emails hold until deletion.
+    any_changes = changes.limit(1).count() > 0
     rounds = 0
     while True:
         rounds += 1
         cur = cands.join(ok, "seq")
         ok_changes = cur.where((F.col("op") == "change") & F.col("ok")).select("client_id", "ord", "email")
         ok_adds = cur.where((F.col("op") == "add") & F.col("ok")).select("ord", "email")
-        dels = cstate.select("client_id", "del_ord")
-        change_iv = (
-            next_after(ok_changes.withColumn("__v", F.col("ord")), ["client_id"], ["ord"], "__v", "next")
-            .join(dels, "client_id", "left")
-            .select("client_id", "email", F.col("ord").alias("start"),
-                    F.coalesce(F.least("next", "del_ord"), F.lit(FAR_FUTURE)).alias("end"))
-        )
-        first_change = ok_changes.groupBy("client_id").agg(F.min("ord").alias("first"))
-        stored_iv = stored.join(first_change, "client_id", "left").select(
-            "client_id", "email", F.lit(FAR_PAST).alias("start"),
-            F.coalesce(F.least("first", "del_ord"), F.lit(FAR_FUTURE)).alias("end"))
         add_iv = ok_adds.select(F.lit(None).cast("bigint").alias("client_id"), "email",
                                 F.col("ord").alias("start"), F.lit(FAR_FUTURE).alias("end"))
-        intervals = stored_iv.unionByName(change_iv).unionByName(add_iv)
+        if any_changes:
+            dels = cstate.select("client_id", "del_ord")
+            change_iv = (
+                next_after(ok_changes.withColumn("__v", F.col("ord")), ["client_id"], ["ord"], "__v", "next")
+                .join(dels, "client_id", "left")
+                .select("client_id", "email", F.col("ord").alias("start"),
+                        F.coalesce(F.least("next", "del_ord"), F.lit(FAR_FUTURE)).alias("end"))
+            )
+            first_change = ok_changes.groupBy("client_id").agg(F.min("ord").alias("first"))
+            stored_iv = stored.join(first_change, "client_id", "left").select(
+                "client_id", "email", F.lit(FAR_PAST).alias("start"),
+                F.coalesce(F.least("first", "del_ord"), F.lit(FAR_FUTURE)).alias("end"))
+            intervals = stored_iv.unionByName(change_iv).unionByName(add_iv)
+
+            # The requesting client's own email just before its request.
+            own_rows = ok_changes.select("client_id", "ord", F.lit(1).alias("typ"), "email",
+                                         F.lit(None).cast("bigint").alias("seq")).unionByName(
+                changes.select("client_id", "ord", F.lit(0).alias("typ"),
+                               F.lit(None).cast("string").alias("email"), "seq"))
+            own = (
+                last_before(own_rows, ["client_id"], ["ord", "typ"], "email", "last_email")
+                .where(F.col("typ") == 0)
+                .join(cstate.select("client_id", "email0"), "client_id", "left")
+                .select("seq", F.coalesce("last_email", "email0").alias("own_email"))
+            )
+        else:
+            stored_iv = stored.select(
+                "client_id", "email", F.lit(FAR_PAST).alias("start"),
+                F.coalesce(F.col("del_ord"), F.lit(FAR_FUTURE)).alias("end"))
+            intervals = stored_iv.unionByName(add_iv)
+            own = cands.select("seq", F.lit(None).cast("string").alias("own_email"))
         holders = _holders_sweep(intervals, cands)
-
-        # The requesting client's own email just before its request.
-        own_rows = ok_changes.select("client_id", "ord", F.lit(1).alias("typ"), "email",
-                                     F.lit(None).cast("bigint").alias("seq")).unionByName(
-            changes.select("client_id", "ord", F.lit(0).alias("typ"),
-                           F.lit(None).cast("string").alias("email"), "seq"))
-        own = (
-            last_before(own_rows, ["client_id"], ["ord", "typ"], "email", "last_email")
-            .where(F.col("typ") == 0)
-            .join(cstate.select("client_id", "email0"), "client_id", "left")
-            .select("seq", F.coalesce("last_email", "email0").alias("own_email"))
-        )
         answer = (
             cands.join(holders, "seq", "left").join(own, "seq", "left")
             .select("seq", (
@@ -246,10 +256,15 @@ def apply_requests(
                             F.lit(1).alias("is_item")).unionByName(
         dp.select(F.lit(None).cast("bigint").alias("phone_id"), "client_id", "phone_number",
                   F.col("ord").alias("t"), F.lit(0).alias("is_item")))
-    events = timeline.withColumn("__v", F.when(F.col("is_item") == 0, F.col("t")))
+    if dp.limit(1).count() > 0:
+        events = timeline.withColumn("__v", F.when(F.col("is_item") == 0, F.col("t")))
+        scanned = next_after(events, ["client_id", "phone_number"], ["t"], "__v", "next_dp")
+    else:
+        # No number is deleted one by one, so the per-number scan (a shuffle of
+        # every phone row) is not needed.
+        scanned = timeline.withColumn("next_dp", F.lit(None).cast("bigint"))
     fates = (
-        next_after(events, ["client_id", "phone_number"], ["t"], "__v", "next_dp")
-        .where(F.col("is_item") == 1)
+        scanned.where(F.col("is_item") == 1)
         .join(cstate.select("client_id", "del_ord"), "client_id", "left")
         .withColumn("removed_at", F.least("next_dp", "del_ord"))
         .checkpoint(eager=True)
