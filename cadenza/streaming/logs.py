@@ -8,13 +8,13 @@ row position in the file.  Each micro-batch is handled in ``foreachBatch``:
 2. keep the first arrival of every request id not applied before,
 3. apply the batch with the same engine as the batch jobs, ordered by
    arrival, and
-4. write the new state and the batch's outcomes under its batch id, then a
-   commit marker.
+4. write the new state and the batch's outcomes into a new attempt folder
+   under its batch id, then append a commit row naming that attempt.
 
 If a run stops after step 4 started but before Spark recorded the batch,
-the restarted query replays the same batch id with the same rows; the writes
-overwrite that batch's folders, so nothing is applied twice and nothing is
-skipped.  State lives under the output folder, which should be shared storage
+the restarted query replays the same batch id with the same rows into a new
+attempt folder; readers take one committed attempt per batch, so nothing is
+applied twice, nothing is skipped and no earlier output is ever deleted.  State lives under the output folder, which should be shared storage
 (by default a new folder under ``spark.checkpoint.dir``).
 
 Every batch rewrites the state tables it changes.  That is simple and exact;
@@ -24,8 +24,10 @@ support would let a batch write only the changed rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from cadenza import schema as S
 from cadenza.operators.ordering import dense_positions
 from cadenza.plans.maintenance import apply_removals
 from cadenza.plans.requests import apply_requests
-from cadenza.sources.tables import Tables, conform, fresh_root, read_table, table_path
+from cadenza.sources.tables import Tables, conform, fresh_root, read_table, table_path, write_table
 
 
 def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int) -> DataFrame:
@@ -53,22 +55,35 @@ def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int) ->
     return conform(tagged, decl, keep=("__file", "__row"))
 
 
-def _committed(spark: SparkSession, out: str, before: int) -> int | None:
-    """The latest batch id below ``before`` whose results are fully written."""
-    path = f"{out}/commits"
+def _commits(spark: SparkSession, out: str) -> dict[int, str]:
+    """Committed batches and, for each, the attempt folder its results live in.
+
+    A batch replayed after a stop may commit twice; both attempts saw the same
+    rows and state, so either holds the same results and the later one is used.
+    """
     try:
-        commits = spark.read.parquet(path)
-    except Exception:
-        return None
-    row = commits.where(F.col("batch") < before).agg(F.max("batch")).first()
-    return None if row[0] is None else int(row[0])
+        rows = spark.read.parquet(f"{out}/commits").groupBy("batch").agg(F.max("attempt").alias("a")).collect()
+    except AnalysisException:
+        return {}
+    return {int(r["batch"]): r["a"] for r in rows}
+
+
+def _latest(commits: dict[int, str], before: int) -> int | None:
+    done = [b for b in commits if b < before]
+    return max(done) if done else None
 
 
-def _state(spark: SparkSession, out: str, start_root: str, names: list[str], batch: int | None) -> dict:
+def _state(spark: SparkSession, out: str, start_root: str, names: list[str],
+           commits: dict[int, str], batch: int | None) -> dict:
     if batch is None:
         tables = Tables(spark, start_root)
         return {n: tables[n] for n in names}
-    return {n: read_table(spark, f"{out}/state/{n}/batch={batch}", n) for n in names}
+    return {n: read_table(spark, f"{out}/state/{n}/batch={batch}/attempt={commits[batch]}", n) for n in names}
+
+
+def _outcome_paths(out: str, commits: dict[int, str], upto: int | None) -> list[str]:
+    return [f"{out}/outcomes/batch={b}/attempt={a}" for b, a in sorted(commits.items())
+            if upto is not None and b <= upto]
 
 
 def _first_arrivals(batch_df: DataFrame, applied: DataFrame | None) -> DataFrame:
@@ -82,23 +97,28 @@ def _first_arrivals(batch_df: DataFrame, applied: DataFrame | None) -> DataFrame
     return rows
 
 
+def _commit(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
+    spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").write.mode("append").parquet(
+        f"{out}/commits")
+
+
 def _run(spark: SparkSession, root: str, log: str, names: list[str], out: str,
          apply: Callable[[dict, DataFrame], tuple[dict, DataFrame]], files_per_batch: int) -> DataFrame:
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         s = batch_df.sparkSession
-        prev = _committed(s, out, batch_id)
-        state = _state(s, out, root, names, prev)
-        applied = None
-        if prev is not None:
-            applied = s.read.parquet(f"{out}/outcomes").where(F.col("batch") <= prev).select("seq")
+        attempt = uuid.uuid4().hex
+        commits = _commits(s, out)
+        prev = _latest(commits, batch_id)
+        state = _state(s, out, root, names, commits, prev)
+        paths = _outcome_paths(out, commits, prev)
+        applied = s.read.parquet(*paths).select("seq") if paths else None
         fresh = _first_arrivals(batch_df, applied)
         ordered = dense_positions(fresh, ["__file", "__row"], out="arrival")
         new_state, outcomes = apply(state, ordered)
         for n in names:
-            new_state[n].write.mode("overwrite").parquet(f"{out}/state/{n}/batch={batch_id}/{n}.parquet")
-        outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/batch={batch_id}")
-        s.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
-            f"{out}/commits/batch={batch_id}")
+            write_table(new_state[n], f"{out}/state/{n}/batch={batch_id}/attempt={attempt}", n)
+        outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes/batch={batch_id}/attempt={attempt}")
+        _commit(s, out, batch_id, attempt)
 
     query = (
         _stream(spark, root, log, files_per_batch).writeStream
@@ -108,9 +128,11 @@ def _run(spark: SparkSession, root: str, log: str, names: list[str], out: str,
         .start()
     )
     query.awaitTermination()
-    last = _committed(spark, out, 2**62)
-    outcomes = spark.read.parquet(f"{out}/outcomes")
-    return outcomes.where(F.col("batch") <= F.lit(last)).drop("batch")
+    commits = _commits(spark, out)
+    paths = _outcome_paths(out, commits, _latest(commits, 2**62))
+    if not paths:
+        raise RuntimeError(f"no batch of {log} has been applied")
+    return spark.read.parquet(*paths)
 
 
 def _apply_directory(state: dict, reqs: DataFrame) -> tuple[dict, DataFrame]:
@@ -170,17 +192,20 @@ def request_counts_per_hour(spark: SparkSession, root: str, out: str | None = No
     )
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
-        batch_df.sparkSession.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
-            f"{out}/commits/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        batch_df.write.mode("errorifexists").parquet(f"{out}/counts/batch={batch_id}/attempt={attempt}")
+        _commit(batch_df.sparkSession, out, batch_id, attempt)
 
     query = (
         counts.writeStream.outputMode("complete").foreachBatch(handle)
         .option("checkpointLocation", f"{out}/_stream").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    last = _committed(spark, out, 2**62)
-    return spark.read.parquet(f"{out}/counts/batch={last}")
+    commits = _commits(spark, out)
+    last = _latest(commits, 2**62)
+    if last is None:
+        raise RuntimeError("no batch of contact_requests has been counted")
+    return spark.read.parquet(f"{out}/counts/batch={last}/attempt={commits[last]}")
 
 
 def request_counts_per_hour_at(spark: SparkSession, root: str) -> DataFrame:
