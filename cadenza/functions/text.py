@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Spark's lower() follows Java's String.toLowerCase, which lower-cases a capital
 # sigma by context (final sigma) and expands a dotted capital I into two
 # characters.  Mapping these two characters first gives the plain one-character
-# lower-case mapping that the search contracts ask for.
+# lower-case mapping that case-insensitive search uses.
 CONTEXT_CASED_UPPER = "Σİ"
 CONTEXT_CASED_SIMPLE = "σi"
 

@@ -353,7 +353,7 @@ def bulk_insert(spark: SparkSession, db: Db, out: str, tables: tuple[S.Table, ..
     """Load tables into an empty database one statement per table, parents first.
 
     Any bad row rejects its whole table, and a rejected parent loads as an
-    empty table for its children.  Each table's verdict is one count.
+    empty table for its children.  Each table's decision is one count.
     """
     loaded: dict[str, DataFrame] = {}
     report = []
