@@ -23,9 +23,10 @@ def not_in(df: DataFrame, key: str, sub: DataFrame, sub_key: str) -> DataFrame:
     reduced to its distinct keys before the anti join, and two global counts
     (rows and non-NULL keys) decide the NULL cases as scalar subqueries.
     """
-    stats = sub.agg(F.count(F.lit(1)).alias("n"), F.count(F.col(sub_key)).alias("m"))
-    n = stats.select("n").scalar()
-    m = stats.select("m").scalar()
+    stats = sub.agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.count(F.col(sub_key)).alias("m")).alias("s")
+    ).scalar()
+    n, m = stats.getField("n"), stats.getField("m")
     keys = sub.where(F.col(sub_key).isNotNull()).select(F.col(sub_key).alias("__k")).distinct()
     kept = df.join(keys, F.col(key) == F.col("__k"), "left_anti")
     return kept.where((n == 0) | ((n == m) & F.col(key).isNotNull()))
