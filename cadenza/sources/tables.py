@@ -102,27 +102,32 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+MANIFEST = "_manifest"
+
+
 def write_tables(db: Mapping[str, DataFrame], out_root: str) -> DataFrame:
     """Persist tables under a fresh root and report the rows written.
 
-    Returns ``table_name, rows_written``, counted from the written files so the
-    report describes exactly what later reads will see.
+    Each table becomes visible only when all its tasks have finished; the set
+    becomes complete only when the manifest ``<out_root>/_manifest.parquet``
+    is written, last, so a reader treats a folder without it as unfinished.
+    Returns the manifest: ``table_name, rows_written``, counted from the
+    written files so it describes exactly what later reads will see.
     """
-    spark = None
+    if not db:
+        raise ValueError("no tables to write")
     parts = []
     for name, df in db.items():
         path = write_table(df, out_root, name)
-        spark = df.sparkSession
         parts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
+            df.sparkSession.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
             .select(F.lit(name).alias("table_name"), "rows_written")
         )
-    if not parts:
-        raise ValueError("no tables to write")
-    out = parts[0]
+    report = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        report = report.unionByName(p)
+    write_table(report.coalesce(1), out_root, MANIFEST)
+    return report.sparkSession.read.parquet(table_path(out_root, MANIFEST))
 
 
 def create_tables(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> Tables:
