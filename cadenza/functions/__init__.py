@@ -1,0 +1 @@
+"""Column expressions for text: case folding, search patterns, white-space keys, length limits."""

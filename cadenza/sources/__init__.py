@@ -1,0 +1 @@
+"""Reading, creating and writing the declared tables."""
