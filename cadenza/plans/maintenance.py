@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza import schema as S
@@ -255,8 +255,7 @@ def validate_table(df: DataFrame, decl: S.Table, parents: Mapping[str, DataFrame
     Exact copies are folded into one row with a count first.
     """
     rows = df.groupBy(*decl.column_names).agg(F.count(F.lit(1)).alias("__copies"))
-    key_groups = rows.groupBy(*decl.key).agg(F.count(F.lit(1)).alias("__variants"))
-    rows = rows.join(key_groups, list(decl.key), "left")
+    rows = rows.withColumn("__variants", F.count(F.lit(1)).over(Window.partitionBy(*decl.key)))
     unique_bad = F.lit(False)
     for i, c in enumerate(decl.unique if unique_by_lowest_key else ()):
         lowest = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.min(decl.key[0]).alias(f"__low{i}"))
@@ -335,9 +334,7 @@ def statement_violations(df: DataFrame, decl: S.Table, parents: Mapping[str, Dat
     key or a unique value occurs in more than one offered row, or a reference
     names no row of the parent as loaded.
     """
-    key_counts = df.groupBy(*decl.key).agg(F.count(F.lit(1)).alias("__kn"))
-    rows = df.join(key_counts, [df[k].eqNullSafe(key_counts[k]) for k in decl.key], "left").select(
-        df["*"], "__kn")
+    rows = df.withColumn("__kn", F.count(F.lit(1)).over(Window.partitionBy(*decl.key)))
     bad = _any_null(decl.required) | _over_limit(decl) | (F.col("__kn") > 1)
     for i, c in enumerate(decl.unique):
         counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias(f"__u{i}"))
