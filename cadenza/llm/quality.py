@@ -83,8 +83,9 @@ def judge(df: DataFrame, text: str = "text") -> DataFrame:
     Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept, cleaned``.  A null text counts as empty, and an empty one is rejected.  Rows are judged
     one by one, so repeated rows and null keys stay as they are.  Passages are
-    compared by 64-bit hashes within a document.
+    compared by 64-bit hashes within a document.  Columns that have these names already are replaced.
     """
+    df = df.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "cleaned")
     whole = F.coalesce(F.col(text), F.lit(""))
     found = df.withColumns({"__words": words(whole), "__lines": F.split(whole, "\n")})
     n = F.size("__words")
