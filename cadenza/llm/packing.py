@@ -122,6 +122,18 @@ def configurations(counts: np.ndarray, rounds: int = ROUNDS, step: float = STEP)
         prices[wanted] *= np.exp(-step * covered[wanted] / left[wanted])
         prices /= prices.max()
 
+    total = sum(sum(parts) * times for parts, times in use.items())
+    scale = (np.arange(size + 1) * left).sum() / total if total else 0
+    fullest = sorted(use.items(), key=lambda x: (-sum(x[0]), -x[1], x[0]))
+    # Fractions can be rounded up, down, or to none at all, which leaves everything to the last step.
+    rounded = [_rounded(left.copy(), [(parts, how(times * scale)) for parts, times in fullest]) for how in (np.ceil, np.floor, np.zeros_like)]
+    return chosen + min(rounded, key=lambda x: sum(times for times, _ in x))
+
+
+def _rounded(left: np.ndarray, wanted: list[tuple[tuple[int, ...], float]]) -> list[tuple[int, dict[int, int]]]:
+    """Use combinations as often as wanted while there are pieces for them, then fill sequences with the longest that fit."""
+    chosen = []
+
     def take(parts: dict[int, int], most: float) -> None:
         times = int(min(most, *(left[n] // k for n, k in parts.items())))
         if times:
@@ -129,12 +141,10 @@ def configurations(counts: np.ndarray, rounds: int = ROUNDS, step: float = STEP)
             for n, k in parts.items():
                 left[n] -= times * k
 
-    total = sum(sum(parts) * times for parts, times in use.items())
-    scale = (np.arange(size + 1) * left).sum() / total if total else 0
-    for parts, times in sorted(use.items(), key=lambda x: (-sum(x[0]), -x[1], x[0])):
-        take({n: parts.count(n) for n in parts}, np.ceil(times * scale))
+    for parts, times in wanted:
+        take({n: parts.count(n) for n in parts}, times)
     while left.any():
-        space, parts = size, {}
+        space, parts = len(left) - 1, {}
         for n in np.flatnonzero(left)[::-1]:
             if k := int(min(left[n], space // n)):
                 parts[int(n)] = k

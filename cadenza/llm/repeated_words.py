@@ -14,38 +14,27 @@ group of its inner symbols.  Only windows whose group occurs in several document
 from __future__ import annotations
 
 import hashlib
-import re
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.llm.corpus import read_documents
+from cadenza.llm.corpus import read_documents, steps
 from cadenza.llm.meeting import Parts, by_point, gathered, meet, mix, slice_hash, sums, to_parts
 
 WINDOW = 13
 #: Rounds of recompression, and neighbouring symbols that represent a window.
 ROUNDS, GROUP = 1, 3
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+#: White space as the bytes methods see it.
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: Bytes of text that a task works on at a time.
+BATCH_BYTES = 1 << 20
 NAMED = np.dtype([("name", "<u8"), ("many", "u1")])
 FIRST = np.dtype([("hash", "<u8"), ("key", "<i8")])
 NO_KEY = (1 << 63) - 1
 
 
-class Names(dict):
-    """Hashes of words."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 400_000:
-            self.clear()
-        self[word] = name = xxhash.xxh64_intdigest(word)
-        return name
-
-
-NAMES = Names()
-
-
 def representatives(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """A name for each window of the words, which depends on the words in it alone."""
     n = len(words) - window + 1
@@ -98,17 +87,32 @@ def _least(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return out
 
 
-def _documents(table: pa.Table):
-    """Key, words and names of the words of each document with a whole window."""
-    keys, texts = table["key"].to_pylist(), table["text"]
-    for i, key in enumerate(keys):
-        words = WORDS.findall(texts[i].as_py())
-        yield NO_KEY if key is None else key, words, np.fromiter(map(NAMES.__getitem__, words), np.uint64, len(words))
+class Batch:
+    """Some documents of a part side by side, with the names of all their words."""
+
+    def __init__(self, keys: list[int | None], texts: list[bytes], window: int):
+        self.keys, self.texts = keys, texts
+        self.owners = np.array([NO_KEY if k is None else k for k in keys])
+        data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+        white = WHITE[data]
+        start = np.flatnonzero(~white & np.append(True, white[:-1]))
+        end = np.flatnonzero(white & np.append(False, ~white[:-1]))
+        self.names = slice_hash(sums(data.astype(np.uint64)), start, end)
+        begins = np.cumsum([0] + [len(t) + 1 for t in texts])
+        self.cuts = np.searchsorted(start, begins)
+        owner = np.repeat(np.arange(len(texts)), np.diff(self.cuts))
+        # Starts of the windows that don't reach into the next document.
+        self.starts = np.flatnonzero(owner[: len(owner) - window + 1] == owner[window - 1 :]) if len(owner) >= window else np.zeros(0, int)
+        self.owner = self.owners[owner[self.starts]]
+
+    def hashes(self, window: int, starts: np.ndarray) -> np.ndarray:
+        return slice_hash(sums(self.names), starts, starts + window)
 
 
-def _hashes(names: np.ndarray, window: int) -> np.ndarray:
-    start = np.arange(len(names) - window + 1)
-    return slice_hash(sums(names), start, start + window)
+def _batches(table: pa.Table, window: int):
+    keys, texts = table["key"].to_pylist(), [t.encode() for t in table["text"].to_pylist()]
+    for a, b in steps(texts, BATCH_BYTES):
+        yield Batch(keys[a:b], texts[a:b], window)
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -117,7 +121,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
     ``window`` is at least 1.  Rows with the same key count as one document, and a null key as the last of all.  A
     null text has no words.  Windows are compared by 64-bit hashes.
     """
-    return _remove(df, key, text, window, "kept string", lambda words: " ".join(words))
+    return _remove(df, key, text, window, "kept string", bytes.decode)
 
 
 def _remove(df: DataFrame, key: str, text: str, window: int, field: str, shown) -> DataFrame:
@@ -125,16 +129,23 @@ def _remove(df: DataFrame, key: str, text: str, window: int, field: str, shown)
     points = parts.count * 2
 
     def name(docs: pa.Table):
-        owners, found = [], []
-        for owner, _, names in _documents(docs):
-            if len(names) >= window:
-                found.append(np.unique(representatives(names, window)))
-                owners.append(np.full(len(found[-1]), owner))
+        # Each document counts once for a name, so a name that comes twice is in several.
+        found, owners = [], []
+        for batch in _batches(docs, window):
+            if len(batch.starts):
+                names = representatives(batch.names, window)[batch.starts]
+                new = np.append(True, (names[1:] != names[:-1]) | (batch.owner[1:] != batch.owner[:-1]))
+                found.append(names[new])
+                owners.append(batch.owner[new])
         if not found:
             return []
-        found, first, count = np.unique(np.concatenate(found), return_index=True, return_counts=True)
-        rows = np.zeros(len(found), NAMED)
-        rows["name"], rows["many"] = found, count > 1
+        names, owners = np.concatenate(found), np.concatenate(owners)
+        order = np.argsort(names)
+        names, owners = names[order], owners[order]
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        rows = np.zeros(len(first), NAMED)
+        rows["name"] = names[first]
+        rows["many"] = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first)
         return by_point(rows, "name", points)
 
     def share(origin: list[int], data: list[bytes]):
@@ -146,13 +157,13 @@ def _remove(df: DataFrame, key: str, text: str, window: int, field: str, shown)
     def windows(docs: pa.Table, answers: list[bytes]):
         shared = np.sort(np.frombuffer(b"".join(answers), "<u8"))
         hashes, owners = [], []
-        for owner, _, names in _documents(docs):
-            if len(names) >= window and len(shared):
-                found = representatives(names, window)
-                at = np.minimum(np.searchsorted(shared, found), len(shared) - 1)
-                own = np.unique(_hashes(names, window)[shared[at] == found])
-                hashes.append(own)
-                owners.append(np.full(len(own), owner, np.int64))
+        for batch in _batches(docs, window):
+            if len(batch.starts) and len(shared):
+                names = representatives(batch.names, window)[batch.starts]
+                at = np.minimum(np.searchsorted(shared, names), len(shared) - 1)
+                hit = shared[at] == names
+                hashes.append(batch.hashes(window, batch.starts[hit]))
+                owners.append(batch.owner[hit])
         if not hashes:
             return []
         rows = np.zeros(sum(map(len, hashes)), FIRST)
@@ -174,18 +185,20 @@ def _remove(df: DataFrame, key: str, text: str, window: int, field: str, shown)
         known = np.frombuffer(b"".join(answers), FIRST)
         known = known[np.argsort(known["hash"])]
         out = []
-        for (owner, words, names), plain in zip(_documents(docs), docs["key"].to_pylist()):
-            removed = np.zeros(len(words), bool)
-            if len(words) >= window and len(known):
-                hashes = _hashes(names, window)
+        for batch in _batches(docs, window):
+            edges = np.zeros(len(batch.names) + 1, np.int64)
+            if len(known) and len(batch.starts):
+                hashes = batch.hashes(window, batch.starts)
                 at = np.minimum(np.searchsorted(known["hash"], hashes), len(known) - 1)
-                starts = np.flatnonzero((known["hash"][at] == hashes) & (known["key"][at] < owner))
-                edges = np.zeros(len(words) + 1, np.int64)
+                starts = batch.starts[(known["hash"][at] == hashes) & (known["key"][at] < batch.owner)]
                 edges[starts] += 1
-                np.subtract.at(edges, starts + window, 1)
-                removed = np.cumsum(edges)[:-1] > 0
-            kept = [words[i] for i in np.flatnonzero(~removed)] if removed.any() else words
-            out.append((plain, len(words), len(words) - len(kept), shown(kept)))
+                edges[starts + window] -= 1
+            kept = np.cumsum(edges[:-1]) == 0
+            for key_, text_, a, b in zip(batch.keys, batch.texts, batch.cuts, batch.cuts[1:]):
+                words, stays = text_.split(), kept[a:b]
+                if not stays.all():
+                    words = list(compress(words, stays.tolist()))
+                out.append((key_, int(b - a), int(b - a) - len(words), shown(b" ".join(words))))
         columns = list(zip(*out)) or [[]] * 4
         return pa.table([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.string())], names=["key", "n_words", "n_removed", field.split()[0]])
 
@@ -197,5 +210,5 @@ def _remove(df: DataFrame, key: str, text: str, window: int, field: str, shown)
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from each document, and a digest of the rest."""
     return _remove(
-        read_documents(spark, root), "doc_id", "text", WINDOW, "kept_sha256 string", lambda words: hashlib.sha256(" ".join(words).encode()).hexdigest()
+        read_documents(spark, root), "doc_id", "text", WINDOW, "kept_sha256 string", lambda text: hashlib.sha256(text).hexdigest()
     )
