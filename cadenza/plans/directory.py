@@ -174,7 +174,7 @@ WITH k AS (
     FROM phones WHERE client_id IS NOT NULL AND phone_number IS NOT NULL),
 n AS (
     SELECT client_id, phone_id, phone_number,
-           CASE WHEN length(digits) = 11 AND digits[1] = '8' THEN '7' || digits[2:] ELSE digits END AS phone_key
+           CASE WHEN length(digits) = 11 AND digits[1] = '8' AND ltrim(phone_number) NOT LIKE '+%' THEN '7' || digits[2:] ELSE digits END AS phone_key
     FROM k)
 SELECT client_id, phone_key, list(phone_id ORDER BY phone_id) AS phone_ids, count(*) AS phone_count,
        count(DISTINCT phone_number) AS formats
@@ -183,12 +183,12 @@ FROM n WHERE phone_key <> '' GROUP BY client_id, phone_key HAVING count(*) >= 2
 
 
 def phone_key(col: str) -> Column:
-    """Digits of a phone number, with a domestic 11-digit '8...' written as '7...'.
+    """Digits of a phone number, with a domestic 11-digit '8...' written as '7...' unless it starts with a plus.
 
     '+7 (912) 345-67-89', '89123456789' and '+79123456789' share one key.
     """
     digits = F.regexp_replace(F.col(col), "[^0-9]", "")
-    return F.when((F.length(digits) == 11) & digits.startswith("8"),
+    return F.when((F.length(digits) == 11) & digits.startswith("8") & ~F.ltrim(F.col(col)).startswith("+"),
                   F.concat(F.lit("7"), F.substring(digits, 2, 10))).otherwise(digits)
 
 

@@ -44,7 +44,6 @@ from cadenza.sources.tables import Tables, checkpoint_root, fresh_root, write_ta
 
 FAR_PAST = -(2**62)
 FAR_FUTURE = 2**62
-MAX_ROUNDS = 10_000
 
 NAME_LIMIT = dict(S.CONTACTS.limits)["first_name"]
 EMAIL_LIMIT = dict(S.CONTACTS.limits)["email"]
@@ -191,8 +190,6 @@ def _resolve_emails(cands: DataFrame, cstate: DataFrame) -> tuple[DataFrame, int
         ok = answer
         if changed == 0:
             return ok, rounds
-        if rounds >= MAX_ROUNDS:
-            raise RuntimeError("email acceptance did not settle")
 
 
 def apply_requests(

@@ -39,8 +39,11 @@ def conform(df: DataFrame, decl: S.Table, keep: tuple[str, ...] = ()) -> DataFra
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one declared table with its declared schema."""
-    return conform(spark.read.parquet(table_path(root, name)), S.table(name))
+    """Read one declared table with its declared schema.
+
+    Files of one folder may differ in their columns: each fills what it has, and the rest reads as NULL.
+    """
+    return spark.read.schema(S.table(name).struct).parquet(table_path(root, name))
 
 
 class Tables(Mapping[str, DataFrame]):

@@ -46,7 +46,7 @@ def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int) ->
     # source take either a single file or a folder that new files land in.
     pattern = path[:-1] + "[" + path[-1] + "]"
     raw = (
-        spark.readStream.schema(spark.read.parquet(path).schema)
+        spark.readStream.schema(decl.struct)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(pattern)
     )

@@ -3,7 +3,7 @@ import pytest
 
 from cadenza.plans import directory as D
 from cadenza.sources.tables import Tables
-from conftest import data_dir
+from data import data_dir
 from helpers import duck, rows_of, same_bag
 
 CASES = [
@@ -76,3 +76,10 @@ def test_phone_key_joins_spellings(spark):
                                "phone_id long, client_id long, phone_number string")
     got = rows_of(D.duplicate_client_phones({"phones": df}))
     assert got == [(5, "79123456789", (1, 2, 3), 3, 3)]
+
+
+def test_a_foreign_number_is_not_a_domestic_one(spark):
+    # Made-up numbers: the first two are one number, the third belongs to another country.
+    rows = [(1, 1, "89123456789"), (2, 1, "+7 912 345-67-89"), (3, 1, "+89123456789")]
+    db = {"phones": spark.createDataFrame(rows, "phone_id long, client_id long, phone_number string")}
+    assert [r["phone_ids"] for r in D.duplicate_client_phones(db).collect()] == [[1, 2]]

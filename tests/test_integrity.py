@@ -3,7 +3,7 @@ import pytest
 from cadenza.operators import integrity as I
 from cadenza.plans import integrity as P
 from cadenza.sources.tables import Tables
-from conftest import data_dir
+from data import data_dir
 from helpers import duck, rows_of, same_bag
 
 CASES = [

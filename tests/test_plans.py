@@ -5,7 +5,7 @@ from cadenza.plans import catalogue as C
 from cadenza.plans import directory as D
 from cadenza.operators import integrity as I
 from cadenza.sources.tables import Tables
-from conftest import data_dir
+from data import data_dir
 
 QUERIES = [
     C.longest_track, C.tracks_at_least, C.compilations_between, C.one_word_artists, C.tracks_matching,

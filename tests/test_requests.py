@@ -4,7 +4,7 @@ import pytest
 from cadenza.plans import requests as Q
 from cadenza.plans.directory import distinct_requests
 from cadenza.sources.tables import Tables
-from conftest import data_dir
+from data import data_dir
 from directory_model import simulate
 from helpers import rows_of, same_bag
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 
 from cadenza import schema as S
 from cadenza.sources import tables as T
-from conftest import data_dir
+from data import data_dir
 from helpers import rows_of, same_bag
 
 
@@ -20,6 +20,18 @@ def test_conform_fills_missing_and_drops_extra(spark, scratch):
     assert sorted(rows_of(df), key=lambda r: r[0]) == [(1, "a", None, 7), (2, "b", None, None)]
 
 
+def test_files_of_a_folder_may_differ_in_columns(spark, scratch):
+    # Made-up exports: the older file lacks a column that the newer one has.
+    folder = os.path.join(scratch, "tracks.parquet")
+    os.makedirs(folder)
+    old, new = {"track_id": [1], "title": ["a"]}, {"track_id": [2], "duration_seconds": pa.array([200], pa.int32())}
+    for names in (("a", "b"), ("d", "c")):
+        for name, rows in zip(names, (old, new)):
+            pq.write_table(pa.table(rows), os.path.join(folder, f"{name}.parquet"))
+    got = rows_of(T.read_table(spark, scratch, "tracks"))
+    assert same_bag(got, 2 * [(1, "a", None, None), (2, None, 200, None)])
+
+
 def test_scan_keeps_every_row_unchanged(spark):
     root = data_dir("odd")
     got = rows_of(T.scan_tracks_at(spark, root))

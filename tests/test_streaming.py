@@ -7,7 +7,7 @@ import catalogue_model as CM
 from cadenza import schema as S
 from cadenza.sources.tables import fresh_root
 from cadenza.streaming import logs as L
-from conftest import data_dir
+from data import data_dir
 from directory_model import simulate
 from helpers import duck, rows_of, same_bag
 
