@@ -160,9 +160,6 @@ class BytePairs:
             ids += found
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
 
 def encode_by_chunks(text: str, known: dict[str, bytes], encode: Callable[[str], bytes]) -> bytes:
     """Encode a text piece by piece, remembering pieces in ``known``.
@@ -197,9 +194,13 @@ def rank_file(spark: SparkSession, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def entries(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())}
+
+
 @functools.lru_cache(1)
 def byte_pairs(ranks: bytes) -> BytePairs:
-    return BytePairs({base64.b64decode(word): int(rank) for word, rank in map(bytes.split, ranks.splitlines())})
+    return BytePairs(entries(ranks))
 
 
 def id_lists(encoded: list[bytes]) -> pa.ListArray:
@@ -226,9 +227,9 @@ def decode(df: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded")
     at = df.columns.index(ids)
 
     def run(batches):
-        pairs = byte_pairs(ranks)
+        bytes_of = {rank: word for word, rank in entries(ranks).items()}
         for batch in batches:
-            texts = [pairs.decode(x or ()) for x in batch.column(at).to_pylist()]
+            texts = [b"".join(map(bytes_of.__getitem__, x or ())) for x in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
 
     return df.mapInArrow(run, schema)
