@@ -21,11 +21,12 @@ from collections.abc import Callable
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.corpus import map_texts, read_documents
+from cadenza.llm.corpus import STEP_BYTES, map_texts, read_documents
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS = regex.compile(SPLIT).findall
@@ -221,16 +222,33 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") ->
     return map_texts(df, text, work, f"{ids} array<int>")
 
 
+def joined(lists: pa.ListArray, vocabulary: pa.BinaryArray) -> pa.BinaryArray:
+    """For every list of ids, the bytes of its entries one after another."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)])
+    entry = vocabulary.take(lists.flatten())
+    if entry.null_count:
+        raise ValueError("the vocabulary lacks an id of this list")
+    # The entries already stand side by side in memory, so only the borders between lists are needed.
+    _, borders, data = entry.buffers()
+    borders = np.frombuffer(borders, np.int32)[entry.offset :][ends] if len(entry) else np.zeros(len(ends), np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(borders), data])
+
+
 def decode(df: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """Add the bytes that a list of token ids stands for; a null list gives no bytes."""
+    df = df.drop(out)
     schema = df.select("*", F.lit(b"").alias(out)).schema
     at = df.columns.index(ids)
 
     def run(batches):
         bytes_of = {rank: word for word, rank in entries(ranks).items()}
+        vocabulary = pa.array([bytes_of.get(i) for i in range(max(bytes_of) + 1)], pa.binary())
         for batch in batches:
-            texts = [b"".join(map(bytes_of.__getitem__, x or ())) for x in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)
+            before = np.cumsum([0, *pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)])
+            starts = np.unique(before[:-1] // STEP_BYTES, return_index=True)[1].tolist()
+            for a, b in zip(starts, [*starts[1:], len(batch)]):
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([*part.columns, joined(part.column(at), vocabulary)], names=schema.names)
 
     return df.mapInArrow(run, schema)
 
