@@ -79,23 +79,33 @@ def length_violations(df: DataFrame, decl: S.Table) -> DataFrame:
     )
 
 
+def bad_keys(df: DataFrame, decl: S.Table) -> DataFrame:
+    """Key values held by several rows, or containing a NULL, with their ``row_count``; only key columns are shuffled."""
+    has_null = F.lit(False)
+    for k in decl.key:
+        has_null = has_null | F.col(k).isNull()
+    counted = df.groupBy(*decl.key).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return counted.where((F.col("row_count") > 1) | has_null)
+
+
 def primary_key_groups(df: DataFrame, decl: S.Table) -> DataFrame:
-    """Key values held by several rows, or containing a NULL.
+    """Key values held by several rows, or containing a NULL, with how many different rows hold them.
 
-    Rows are first counted per whole row (exact copies collapse map-side),
-    then per key: ``row_count`` is the number of stored rows with the key and
-    ``distinct_rows`` the number of different rows among them.
+    ``row_count`` is the number of stored rows with the key and ``distinct_rows``
+    the number of different rows among them.  Whole rows are compared only for
+    these keys, and exact copies collapse map-side.
     """
-    exact = df.groupBy(*decl.column_names).agg(F.count(F.lit(1)).alias("__copies"))
+    bad = bad_keys(df, decl).select(*(F.col(k).alias(f"__{k}") for k in decl.key))
+    same_key = F.lit(True)
+    for k in decl.key:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    exact = df.join(bad, same_key, "left_semi").groupBy(*decl.column_names).agg(F.count(F.lit(1)).alias("__copies"))
     groups = exact.groupBy(*decl.key).agg(
         F.sum("__copies").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
     )
-    has_null = F.lit(False)
-    for k in decl.key:
-        has_null = has_null | F.col(k).isNull()
     key2 = F.col(decl.key[1]).cast("bigint") if len(decl.key) > 1 else F.lit(None).cast("bigint")
-    return groups.where((F.col("row_count") > 1) | has_null).select(
+    return groups.select(
         F.lit(decl.name).alias("table_name"),
         F.col(decl.key[0]).cast("bigint").alias("key1"),
         key2.alias("key2"),
@@ -197,7 +207,7 @@ def integrity_audit(db: Db, names: Iterable[str] | None = None) -> DataFrame:
         )
         parts.append(per_row)
         parts.append(
-            primary_key_groups(df, t).agg(F.sum("row_count").alias("n")).select(
+            bad_keys(df, t).agg(F.sum("row_count").alias("n")).select(
                 F.lit(t.name).alias("table_name"),
                 F.lit("primary_key").alias("constraint_kind"),
                 F.lit(",".join(t.key)).alias("columns"),

@@ -8,13 +8,8 @@ partition (its size is bounded by the partition count, not by the data).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadenza.sources.tables import checkpoint_root
 
@@ -67,44 +62,13 @@ def dense_positions(
     )
 
 
-LONG_MIN = -(2**63)
-
-
-def _running_max(seed_col: str, value_col: str, out: str):
-    """Per-partition scan: the maximum of ``value_col`` over all earlier rows."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            if pdf.empty:
-                pdf[out] = pd.array([], dtype="Int64")
-                yield pdf
-                continue
-            if carry is None:
-                seed = pdf[seed_col].iloc[0]
-                carry = LONG_MIN if pd.isna(seed) else int(seed)
-            arr = pdf[value_col].fillna(LONG_MIN).astype("int64").to_numpy()
-            running = np.maximum.accumulate(arr)
-            before = np.empty_like(running)
-            before[0] = LONG_MIN
-            before[1:] = running[:-1]
-            before = np.maximum(before, carry)
-            carry = max(carry, int(running[-1]))
-            result = pd.array(before, dtype="Int64")
-            result[before == LONG_MIN] = pd.NA
-            pdf[out] = result
-            yield pdf
-
-    return run
-
-
 def previous_max(df: DataFrame, order: list[str], value: str, out: str = "previous_max",
                  partitions: int | None = None) -> DataFrame:
     """Add, to each row, the maximum of ``value`` over all rows before it in ``order``.
 
     Two passes: the per-partition maxima (one row per partition) give each
-    partition its starting value, and a per-partition scan carries the running
-    maximum through the sorted rows.  Nothing moves to a single task.
+    partition its starting value, and a window within each partition carries the
+    running maximum through its rows.  Nothing moves to a single task.
     """
     ranged = _ranged(df, order, partitions).withColumn("__p", F.spark_partition_id())
     maxima = ranged.groupBy("__p").agg(F.max(value).alias("__m"))
@@ -112,5 +76,5 @@ def previous_max(df: DataFrame, order: list[str], value: str, out: str = "previo
         "__p", F.max("__m").over(Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)).alias("__seed")
     )
     seeded = ranged.join(F.broadcast(seeds), "__p")
-    out_schema = T.StructType(list(seeded.schema.fields) + [T.StructField(out, T.LongType())])
-    return seeded.mapInPandas(_running_max("__seed", value, out), out_schema).drop("__p", "__seed")
+    earlier = Window.partitionBy("__p").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return seeded.withColumn(out, F.greatest("__seed", F.max(value).over(earlier)).cast("bigint")).drop("__p", "__seed")

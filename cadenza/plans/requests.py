@@ -6,8 +6,8 @@ would put the whole log in one task, so the sequential result is computed
 with joins, windows and aggregates instead:
 
 * A client exists at time t if it was stored and its first delete request
-  comes after t.  New clients get ids no request can name, so existence
-  depends on nothing but the deletes and is one aggregate.
+  comes after t.  New clients get negative ids, below every id stored or
+  named, so existence depends on nothing but the deletes and is one aggregate.
 * Every phone row (stored or added) lives from its creation until the first
   matching delete_phone after it, or until its client's delete.  One window
   per (client, number) finds that moment, and counting rows per removing
@@ -205,12 +205,12 @@ def apply_requests(
     checkpoint_root(spark)
     r = requests.withColumn("ord", F.col(order).cast("bigint"))
 
-    # Ids of new rows: above every id stored or named by a request, so no
-    # request can refer to a client it did not see, and increasing with seq.
+    # New clients count down from zero, or from the lowest id stored or named.  Ids from
+    # outside are positive, so a log split into several runs can't hit a new client by chance.
     client_base = (
         contacts.select(F.col("client_id").alias("i"))
         .unionByName(r.select(F.col("client_id").alias("i")))
-        .agg(F.coalesce(F.max("i"), F.lit(0)).alias("m")).select("m").scalar()
+        .agg(F.least(F.min("i"), F.lit(0)).alias("m")).select("m").scalar()
     )
     phone_base = phones.agg(F.coalesce(F.max("phone_id"), F.lit(0)).alias("m")).select("m").scalar()
     width = r.agg(F.coalesce(F.max(F.size("phones")), F.lit(0)).alias("w")).select(
@@ -277,7 +277,7 @@ def apply_requests(
     status = F.when(F.col("op") == "delete_phone", F.when(n_dp > 0, "ok").otherwise("not_found")).otherwise(
         F.col("status"))
     is_ok = status == "ok"
-    new_id = client_base + F.col("seq")
+    new_id = client_base - F.col("seq")
     rows = (
         F.when(~is_ok, 0)
         .when(F.col("op") == "add", 1 + F.greatest(F.coalesce(F.size("phones"), F.lit(0)), F.lit(0)))
@@ -338,9 +338,10 @@ def apply_contact_requests_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_outcome_summary_at(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome counts of the whole request log by operation and status."""
-    _, out = _apply_at(spark, root, None, "directory")
-    return _outcomes(spark, out).groupBy("op", "status").agg(F.count(F.lit(1)).alias("requests"))
+    """Outcome counts of the whole request log by operation and status; no table is written."""
+    db = Tables(spark, root)
+    applied = apply_requests(db["contacts"], db["phones"], distinct_requests(db["contact_requests"]))
+    return applied.outcomes.groupBy("op", "status").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def add_clients_at(spark: SparkSession, root: str) -> DataFrame:

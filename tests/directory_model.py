@@ -22,7 +22,7 @@ def simulate(contacts, phones, requests):
     clients = {c[0]: list(c[1:]) for c in contacts}
     ph = {p[0]: (p[1], p[2]) for p in phones}
     ids = [c[0] for c in contacts] + [r["client_id"] for r in requests if r["client_id"] is not None]
-    client_base = max(ids) if ids else 0
+    client_base = min([0, *ids])
     phone_base = max([p[0] for p in phones], default=0)
     width = max([len(r["phones"]) for r in requests if r["phones"] is not None], default=0) + 1
     out = {}
@@ -42,7 +42,7 @@ def simulate(contacts, phones, requests):
                 status = "unique"
             else:
                 status = "ok"
-                new = client_base + seq
+                new = client_base - seq
                 clients[new] = [r["first_name"], r["last_name"], r["email"]]
                 for i, p in enumerate(plist):
                     ph[phone_base + seq * width + i] = (new, p)

@@ -84,3 +84,25 @@ def test_small_buckets_give_the_same_result(spark, monkeypatch, scale):
     applied = Q.apply_requests(db["contacts"], db["phones"], distinct_requests(db["contact_requests"]))
     assert {r[0]: r for r in rows_of(applied.outcomes.drop("ord"))} == want
     assert same_bag(rows_of(applied.phones), want_phones)
+
+
+def test_later_runs_cannot_hit_new_clients_by_chance(spark):
+    # Made-up clients and requests for the test: the delete names the id that follows the highest one.
+    contacts = spark.createDataFrame([(1, "A", "A", None)], "client_id long, first_name string, last_name string, email string")
+    phones = spark.createDataFrame([], "phone_id long, client_id long, phone_number string")
+    schema = ("seq long, op string, client_id long, first_name string, last_name string, email string, "
+              "phone_number string, phones array<string>")
+    add = (1, "add", None, "B", "B", None, None, None)
+    delete = (2, "delete", 2, None, None, None, None, None)
+    add_again = (3, "add", None, "C", "C", None, None, None)
+
+    whole = Q.apply_requests(contacts, phones, spark.createDataFrame([add, delete, add_again], schema))
+    first = Q.apply_requests(contacts, phones, spark.createDataFrame([add], schema))
+    second = Q.apply_requests(first.contacts, first.phones, spark.createDataFrame([delete, add_again], schema))
+
+    def statuses(*runs):
+        return sorted((r["seq"], r["status"]) for run in runs for r in run.outcomes.collect())
+
+    assert statuses(first, second) == statuses(whole) == [(1, "ok"), (2, "not_found"), (3, "ok")]
+    ids = [r["client_id"] for r in second.contacts.collect()]
+    assert len(ids) == len(set(ids)) == 3
