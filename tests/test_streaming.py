@@ -1,4 +1,5 @@
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,6 +56,8 @@ def test_stream_resumes_without_repeating(spark, scratch):
     # First run sees two of the three files, the second run the third as well.
     for i in range(2):
         pq.write_table(table.slice(i * step, step), files[i])
+        # Files are picked up by modification time, so the first must be older than the second.
+        os.utime(files[i], (time.time() - 60 + i,) * 2)
     out = fresh_root(spark, "test-stream")
     L.stream_contact_requests(spark, dst, out)
     pq.write_table(table.slice(2 * step, step), files[2])
