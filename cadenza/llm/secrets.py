@@ -1,10 +1,10 @@
 """Finding credentials in texts, also under layers of encoding.
 
-Every text starts a worklist.  A layer taken from it is scanned for
-credentials, and each stretch of it that looks encoded (URL escapes,
-character escapes and references, base64, and compressed data within base64)
-is decoded and put on the list as a layer of its own.  This goes on until nothing
-is left to decode.  A layer remembers which part of the original text each of its
+A text is the first layer.  Every layer is scanned for credentials and decoded into further
+ones, until nothing is left to decode.  URL escapes, and character escapes and references,
+are replaced with the text around them left in place, as a keyword may be plain and its value
+encoded.  Stretches of base64, also wrapped over lines, become layers of their own, as does
+compressed data within them.  A layer remembers which part of the original text each of its
 characters came from, so a credential found at any depth is reported by its place there.
 A layer that was already seen at the same place is not decoded
 again, which ends data that unpacks to itself.
@@ -13,11 +13,12 @@ again, which ends data that unpacks to itself.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,23 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 LEAST_VALUE = 6
 
-URL = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
-ESCAPED = re.compile(r"(?:\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2})|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});)")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: An escaped percent sign may begin the next escape; all levels of that are undone at once.
+URL = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+URL_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+ESCAPED = re.compile(r"\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2})|&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});")
+DIGITS = "[A-Za-z0-9+/_-]"
+LEAST_DIGITS = 16
+BASE64 = re.compile(rf"{DIGITS}{{{LEAST_DIGITS},}}")
+#: A line end, plain or written as an escape, with the indentation around it.
+LINE_END = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+LINES = re.compile(rf"(?<!{DIGITS}){DIGITS}++(?:{LINE_END}{DIGITS}++)+")
+LINE = re.compile(rf"({DIGITS}++)(?:{LINE_END}|\Z)")
 #: Guard against data made to unpack without end: bytes that one compressed stretch may unpack to.
 UNPACKED_BYTES = 64 << 20
 
-Spans = list[tuple[int, int]]
+#: Where each character of a decoded text came from: starts and ends.
+Places = tuple[np.ndarray, np.ndarray]
+Lines = list[tuple[int, int]]
 
 
 def scan(text: str) -> Iterator[tuple[int, int, int]]:
@@ -58,47 +69,35 @@ def scan(text: str) -> Iterator[tuple[int, int, int]]:
         yield m.start(), m.end(), 2
 
 
-def _characters(data: bytes, spans: Spans) -> tuple[str, Spans]:
-    """Bytes as text, with the span of each character from those of its bytes."""
-    text, out, at = data.decode("utf-8", "replace"), [], 0
-    if len(text) == len(data):
-        return text, spans
+def _replace(text: str, pattern: re.Pattern, decode: Callable[[str], tuple[str, list[int]]]) -> tuple[str, Places]:
+    """Decode the matches of a pattern and keep what is between them; ``decode`` also tells how long each character was."""
+    out, sizes, at, one = [], array("i"), 0, array("i", [1])
+    for m in pattern.finditer(text):
+        decoded, lengths = decode(m[0])
+        out += text[at : m.start()], decoded
+        sizes += one * (m.start() - at)
+        sizes.extend(lengths)
+        at = m.end()
+    out.append(text[at:])
+    sizes += one * (len(text) - at)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return "".join(out), (ends - np.asarray(sizes), ends)
+
+
+def _from_url(run: str) -> tuple[str, list[int]]:
+    found = [(int(m[1], 16), len(m[0])) for m in URL_BYTE.finditer(run)]
+    text, sizes, at = bytes(byte for byte, _ in found).decode("utf-8", "surrogateescape"), [], 0
     for c in text:
-        # A replaced byte counts as one; what is off by a few there still lies within the stretch.
-        end = min(at + (len(c.encode()) if c != "�" else 1), len(data))
-        out.append((spans[min(at, len(data) - 1)][0], spans[max(end - 1, 0)][1]))
+        end = at + len(c.encode("utf-8", "surrogateescape"))
+        sizes.append(sum(n for _, n in found[at:end]))
         at = end
-    return text, out
-
-
-def _from_url(part: str) -> tuple[str, Spans]:
-    data, spans, i = bytearray(), [], 0
-    while i < len(part):
-        if part[i] == "%" and re.match("[0-9A-Fa-f]{2}", part[i + 1 : i + 3]):
-            data.append(int(part[i + 1 : i + 3], 16))
-            spans.append((i, i + 3))
-            i += 3
-        else:
-            own = part[i].encode("utf-8", "replace")
-            data += own
-            spans += [(i, i + 1)] * len(own)
-            i += 1
-    return _characters(bytes(data), spans)
-
-
-def _from_escapes(part: str) -> tuple[str, Spans]:
-    out, spans, at = [], [], 0
-    for m in ESCAPED.finditer(part):
-        out += part[at : m.start()]
-        spans += [(i, i + 1) for i in range(at, m.start())]
-        digits = m[0].strip("\\&#;uUxX")
-        code = int(digits, 10 if m[0][0] == "&" and m[0][2] not in "xX" else 16)
-        out.append(chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�")
-        spans.append(m.span())
-        at = m.end()
-    out += part[at:]
-    spans += [(i, i + 1) for i in range(at, len(part))]
-    return "".join(out), spans
+    return re.sub("[\udc80-\udcff]", "�", text), sizes
+
+
+def _from_escape(escape: str) -> tuple[str, list[int]]:
+    digits = escape.strip("\\&#;uUxX")
+    code = int(digits, 10 if escape[0] == "&" and escape[2] not in "xX" else 16)
+    return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�", [len(escape)]
 
 
 def _unpack(data: bytes) -> bytes | None:
@@ -113,59 +112,89 @@ def _unpack(data: bytes) -> bytes | None:
     return None
 
 
-def _from_base64(part: str) -> tuple[str, Spans] | None:
-    digits = part.rstrip("=").replace("-", "+").replace("_", "/")
+def _from_base64(text: str, lines: Lines) -> tuple[str, Places] | None:
+    """What the digits on these lines stand for, or None if that is no text."""
+    digits = "".join(text[a:b] for a, b in lines).replace("-", "+").replace("_", "/")
     digits = digits[: len(digits) - (len(digits) % 4 == 1)]
-    try:
-        data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-    except binascii.Error:
-        return None
+    data = base64.b64decode(digits + "=" * (-len(digits) % 4))
     packed = False
     while (inner := _unpack(data)) is not None and inner != data:
         data, packed = inner, True
     try:
-        text = data.decode()
+        decoded = data.decode()
     except UnicodeDecodeError:
         return None
-    if not text or not packed and not all(c.isprintable() or c in "\t\r\n" for c in text):
+    if not decoded or not packed and not re.sub("[\t\r\n]", "", decoded).isprintable():
         return None
     if packed:  # no character has a place of its own in compressed data
-        return text, [(0, len(part))] * len(text)
-    return _characters(data, [(i // 3 * 4 + i % 3, min(i // 3 * 4 + i % 3 + 2, len(part))) for i in range(len(data))])
-
-
-def _layers(text: str) -> Iterator[tuple[int, str, Spans]]:
-    """Decoded stretches of a text, each with where it began and the span in it that each character came from."""
-    if "%" in text:
-        for m in URL.finditer(text):
-            yield m.start(), *_from_url(m[0])
-    if "\\" in text or "&#" in text:
-        for m in re.finditer(r"\S+", text):
-            if ESCAPED.search(m[0]):
-                yield m.start(), *_from_escapes(m[0])
+        end = lines[-1][1]
+        end += len(text[end : end + 2]) - len(text[end : end + 2].lstrip("="))
+        return decoded, (np.broadcast_to(lines[0][0], len(decoded)), np.broadcast_to(end, len(decoded)))
+    where = np.concatenate([np.arange(a, b) for a, b in lines])
+    first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+    last = np.append(first[1:], len(data)) - 1
+    return decoded, (where[first // 3 * 4 + first % 3], where[last // 3 * 4 + last % 3 + 1] + 1)
+
+
+def _wrapped(text: str) -> Iterator[list[Lines]]:
+    """Lines that may hold one stretch of base64, in several readings, the longest first.
+
+    Such lines are equally long.  The first may begin after other text and the last may be shorter,
+    but a word above or below may also look like one.
+    """
+    for m in LINES.finditer(text) if "\n" in text or "\\n" in text else ():
+        lines = [x.span(1) for x in LINE.finditer(text, m.start(), m.end())]
+        sizes, i = [b - a for a, b in lines], 0
+        while i < len(lines):
+            j = i + 1
+            while j < len(lines) and sizes[j] == sizes[i]:
+                j += 1
+            if j - i > 1 or sizes[i] >= LEAST_DIGITS:
+                lasts = [j + 1, j] if j < len(lines) and sizes[j] < sizes[i] else [j]
+                ways = [lines[a:b] for a in ([i - 1, i] if i else [i]) for b in lasts]
+                yield [way for way in ways if len(way) > 1 and sum(b - a for a, b in way) >= LEAST_DIGITS]
+            i = j
+
+
+def _layers(text: str) -> Iterator[tuple[str, Places]]:
+    """What a text decodes to, each with the place in it that every character came from."""
+    if "%" in text and URL.search(text):
+        yield _replace(text, URL, _from_url)
+    if ("\\" in text or "&#" in text) and ESCAPED.search(text):
+        yield _replace(text, ESCAPED, _from_escape)
+    joined = set()
+    for ways in _wrapped(text):
+        for lines in ways:
+            if found := _from_base64(text, lines):
+                joined.update(lines)
+                yield found
+                break
     for m in BASE64.finditer(text):
-        if found := _from_base64(m[0]):
-            yield m.start(), *found
+        if m.span() not in joined and (found := _from_base64(text, [m.span()])):
+            yield found
 
 
 def find(text: str) -> list[tuple[int, int, int, int]]:
     """Start, kind, end and depth of all credentials; depth 0 are those that stand there as they are."""
     found = {(start, kind, end): 0 for start, end, kind in scan(text)}
-    work: list[tuple[str, Spans | None, int]] = [(text, None, 0)]
+    # The layers that are being decoded, each within the one before it.
+    work: list[tuple[Iterator[tuple[str, Places]], Places | None]] = [(_layers(text), None)]
     seen = set()
     while work:
-        layer, spans, depth = work.pop()
-        for start, decoded, parts in _layers(layer):
-            if spans is None:
-                inner = [(start + a, start + b) for a, b in parts]
-            else:
-                inner = [(spans[start + a][0], spans[start + b - 1][1]) for a, b in parts]
-            if not inner or (key := (inner[0][0], inner[-1][1], decoded)) in seen:
-                continue
-            seen.add(key)
-            work.append((decoded, inner, depth + 1))
-            for a, b, kind in scan(decoded):
-                found.setdefault((inner[a][0], kind, inner[b - 1][1]), depth + 1)
+        layers, outer = work[-1]
+        if (layer := next(layers, None)) is None:
+            work.pop()
+            continue
+        decoded, (starts, ends) = layer
+        if outer:
+            starts, ends = outer[0][starts], outer[1][ends - 1]
+        if (key := hash((int(starts[0]), int(ends[-1]), decoded))) in seen:
+            continue
+        seen.add(key)
+        for a, b, kind in scan(decoded):
+            place = int(starts[a]), kind, int(ends[b - 1])
+            found[place] = min(found.get(place, len(work)), len(work))
+        work.append((_layers(decoded), (starts, ends)))
     return sorted((*key, depth) for key, depth in found.items())
 
 
