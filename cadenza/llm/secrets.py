@@ -8,15 +8,19 @@ compressed data within them.  A layer remembers which part of the original text
 characters came from, so a credential found at any depth is reported by its place there.
 A layer that was already seen at the same place is not decoded
 again, which ends data that unpacks to itself.
+
+Compressed data is unpacked to its end, but only a block of its text is held at a time, however large it gets.
 """
 
 from __future__ import annotations
 
 import base64
+import codecs
+import itertools
 import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +51,10 @@ BASE64 = re.compile(rf"{DIGITS}{{{LEAST_DIGITS},}}")
 LINE_END = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 LINES = re.compile(rf"(?<!{DIGITS}){DIGITS}++(?:{LINE_END}{DIGITS}++)+")
 LINE = re.compile(rf"({DIGITS}++)(?:{LINE_END}|\Z)")
-#: Guard against data made to unpack without end: bytes that one compressed stretch may unpack to.
-UNPACKED_BYTES = 64 << 20
+#: Characters of unpacked text that are looked at together, and how many of them the next ones begin with.
+BLOCK, OVERLAP = 1 << 20, 1 << 16
+#: Bytes of compressed data to unpack at a time; they can hold 30,000 times as much.
+PACKED_STEP = 1 << 10
 
 #: Where each character of a decoded text came from: starts and ends.
 Places = tuple[np.ndarray, np.ndarray]
@@ -100,40 +106,117 @@ def _from_escape(escape: str) -> tuple[str, list[int]]:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�", [len(escape)]
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Gzip, zlib or Zstandard data as it was, or None for anything else."""
-    try:
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().stream_reader(data).read(UNPACKED_BYTES)
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
-            return zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-    except (zlib.error, zstandard.ZstdError):
-        pass
+def _unpacker(data: bytes):
+    """What unpacks data that begins like this, or None if it is not gzip, zlib or Zstandard data."""
+    if data[:4] == b"\x28\xb5\x2f\xfd" or data[1:4] == b"\x2a\x4d\x18" and data[0] >> 4 == 5:
+        return zstandard.ZstdDecompressor().decompressobj()
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0:
+        return zlib.decompressobj(47)
     return None
 
 
-def _from_base64(text: str, lines: Lines) -> tuple[str, Places] | None:
-    """What the digits on these lines stand for, or None if that is no text."""
-    digits = "".join(text[a:b] for a, b in lines).replace("-", "+").replace("_", "/")
+def _members(source: Iterable[bytes]) -> Iterator[bytes]:
+    """What is in compressed data, through all of its members and frames, up to anything else."""
+    unpacker, rest = None, b""
+    for data in source:
+        for i in range(0, len(data), PACKED_STEP):
+            rest += data[i : i + PACKED_STEP]
+            while rest:
+                if not unpacker:
+                    rest = rest.lstrip(b"\0")  # members may be padded
+                    if len(rest) < 4:
+                        break
+                    if not (unpacker := _unpacker(rest)):
+                        return
+                try:
+                    out = unpacker.decompress(rest)
+                except (zlib.error, zstandard.ZstdError):
+                    return
+                if out:
+                    yield out
+                rest, unpacker = (unpacker.unused_data, None) if unpacker.eof else (b"", unpacker)
+
+
+def _unpack(data: bytes) -> Iterator[bytes] | None:
+    """Compressed data as it was, also if it was compressed several times, or None for anything else."""
+    source, packed, seen = iter([data]), False, set()
+    while True:
+        source, tried = itertools.tee(source)
+        inner = _members(tried)
+        if (first := next(inner, None)) is None or first in seen:
+            return source if packed else None
+        seen.add(first)
+        source, packed = itertools.chain([first], inner), True
+
+
+def _bytes(digits: str) -> bytes:
+    digits = digits.replace("-", "+").replace("_", "/")
     digits = digits[: len(digits) - (len(digits) % 4 == 1)]
-    data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-    packed = False
-    while (inner := _unpack(data)) is not None and inner != data:
-        data, packed = inner, True
+    return base64.b64decode(digits + "=" * (-len(digits) % 4))
+
+
+def _text(data: bytes) -> str | None:
+    """Printable text, or None for anything else; its first and last character may be cut off."""
+    cut = next((i for i, byte in enumerate(data[:3]) if byte & 0xC0 != 0x80), 3)
     try:
-        decoded = data.decode()
+        text = codecs.getincrementaldecoder("utf-8")().decode(data[cut:])
     except UnicodeDecodeError:
         return None
-    if not decoded or not packed and not re.sub("[\t\r\n]", "", decoded).isprintable():
-        return None
-    if packed:  # no character has a place of its own in compressed data
+    return text if re.sub("[\t\r\n]", "", text).isprintable() else None
+
+
+def _go_on(text: str) -> int:
+    """Where the block after this one begins, so that base64 running on beyond the end can be decoded."""
+    at, back = max(len(text) - OVERLAP, 0), text[::-1]
+    # Digits and line ends that reach the end of the block, found backwards; the last line end may be cut off.
+    tail = len(text) - re.match(r"[A-Za-z0-9+/_\s\\-]*", back).end()
+    if tail >= at:
+        return at
+    after = re.match(r"(?:\s|[nr]?\\)*", back).end()
+    end = len(text) - after
+    ways = [way for ways in _wrapped(text[tail:end]) for way in ways if tail + way[-1][1] == end]
+    ways.append([(end - tail - re.match(f"{DIGITS}*", back[after:]).end(), end - tail)])
+    for lines in ways:
+        where = np.concatenate([np.arange(a, b) for a, b in lines]) + tail
+        head = _bytes("".join(text[i] for i in where[:64]))
+        if head and _unpacker(head):
+            return min(at, int(where[0]))
+        if head and _text(head):  # text can be decoded from any fourth digit on
+            return min(at, int(where[max(len(where) - OVERLAP, 0) // 4 * 4]))
+    return at
+
+
+def _blocks(data: Iterable[bytes]) -> Iterator[str]:
+    """The text in unpacked data, in blocks that overlap."""
+    decoder, parts, size, least = codecs.getincrementaldecoder("utf-8")("replace"), [], 0, BLOCK
+    for piece in data:
+        for i in range(0, len(piece), BLOCK):
+            parts.append(decoder.decode(piece[i : i + BLOCK]))
+            size += len(parts[-1])
+            if size >= least:
+                text = "".join(parts)
+                yield text
+                parts = [text[_go_on(text) :]]
+                size = len(parts[0])
+                least = size + max(size, BLOCK)
+    if text := "".join(parts) + decoder.decode(b"", True):
+        yield text
+
+
+def _from_base64(text: str, lines: Lines) -> Iterator[tuple[str, Places]] | None:
+    """What the digits on these lines stand for, or None if that is no text."""
+    data = _bytes("".join(text[a:b] for a, b in lines))
+    if unpacked := _unpack(data):  # no character has a place of its own in compressed data
         end = lines[-1][1]
         end += len(text[end : end + 2]) - len(text[end : end + 2].lstrip("="))
-        return decoded, (np.broadcast_to(lines[0][0], len(decoded)), np.broadcast_to(end, len(decoded)))
+        return ((block, (np.broadcast_to(lines[0][0], len(block)), np.broadcast_to(end, len(block)))) for block in _blocks(unpacked))
+    if not (decoded := _text(data)):
+        return None
     where = np.concatenate([np.arange(a, b) for a, b in lines])
     first = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-    last = np.append(first[1:], len(data)) - 1
-    return decoded, (where[first // 3 * 4 + first % 3], where[last // 3 * 4 + last % 3 + 1] + 1)
+    last = np.append(first[1:], len(data))[: len(decoded)] - 1
+    first = first[: len(decoded)]
+    return iter([(decoded, (where[first // 3 * 4 + first % 3], where[last // 3 * 4 + last % 3 + 1] + 1))])
 
 
 def _wrapped(text: str) -> Iterator[list[Lines]]:
@@ -167,11 +250,11 @@ def _layers(text: str) -> Iterator[tuple[str, Places]]:
         for lines in ways:
             if found := _from_base64(text, lines):
                 joined.update(lines)
-                yield found
+                yield from found
                 break
     for m in BASE64.finditer(text):
         if m.span() not in joined and (found := _from_base64(text, [m.span()])):
-            yield found
+            yield from found
 
 
 def find(text: str) -> list[tuple[int, int, int, int]]:
