@@ -26,10 +26,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; those without an id stay."""
-    groups = near_duplicates.near_duplicates(docs)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first"]), "left_semi")
+    """Keep one row of each group of near duplicates: the first one with the smallest id, or without any if none has an id.
+
+    Ids may repeat or be null, so rows are told apart by a number, which is written down to stay the same.
+    """
+    out = fresh_root(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{out}/documents")
+    rows = spark.read.parquet(f"{out}/documents")
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col("__row").alias("row")).alias("place")
+    groups = near_duplicates.near_duplicates(rows.select(place, "text"), key="place")
+    first = groups.where("place <=> component_id").select(F.col("place.row").alias("__row"))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

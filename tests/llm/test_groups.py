@@ -88,6 +88,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert sorted(got, key=str) == sorted([(4, 3), (3, 3), (3, 3), (2, 1), (1, 1), (None, None)], key=str)
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(3, "one two three four"), (3, "One two three four"), (5, "one two three  four"), (None, "one two three four")]
+    rows += [(None, "some where else"), (None, "some where else"), (3, "on its own here")]
+    got = rows_of(corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS).coalesce(1), ""))
+    assert sorted(got, key=str) == sorted([rows[0], rows[4], rows[6]], key=str)
+
+
 def test_search_within_a_radius(spark):
     random.seed(4)
     values = [random.getrandbits(63) for _ in range(40)]
