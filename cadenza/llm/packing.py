@@ -20,16 +20,18 @@ import json
 import os
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.llm.byte_bpe import SPLIT
 from cadenza.llm.corpus import map_texts, read_documents
-from cadenza.sources.tables import checkpoint_root
+from cadenza.sources.tables import fresh_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE = 1024
@@ -56,31 +58,36 @@ def _encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def cut(df: DataFrame, vocabulary: str, text: str = "text", size: int = SEQUENCE, end: int = END_OF_DOCUMENT, keep_ids: bool = False) -> DataFrame:
+def cut(df: DataFrame, vocabulary: str, text: str = "text", size: int = SEQUENCE, end: int = END_OF_DOCUMENT) -> DataFrame:
     """Tokenise texts and cut them into pieces: one row for each piece.
 
     Each text's ids are followed by ``end``, so a null or empty text is one piece of
     length 1.  Names of special tokens in a text are ordinary text.  Only a
     document longer than ``size`` is cut; its first piece takes the remainder.  Adds ``piece, start,
-    length, ids_crc32`` and, if asked for, ``ids``.
+    length, ids``.
     """
 
     def work(texts: list[str]) -> list[pa.Array]:
-        encode, rows = _encoding(vocabulary).encode_ordinary, []
+        encode = _encoding(vocabulary).encode_ordinary
+        all_ids, pieces, starts, lengths, counts = [], [], [], [], [0]
         for t in texts:
-            ids = np.array([*encode(t), end], "<u4")
-            cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
-            rows.append([
-                {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b]), **({"ids": ids[a:b].tolist()} if keep_ids else {})}
-                for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
-            ])
-        return [pa.array(rows, kind)]
-
-    fields = [("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
-    kind = pa.list_(pa.struct(fields + [("ids", pa.list_(pa.int32()))] * keep_ids))
-    ddl = "piece: int, start: bigint, length: bigint, ids_crc32: bigint" + ", ids: array<int>" * keep_ids
-    kept = [c for c in df.columns if c != text and c not in ("piece", "start", "length", "ids_crc32", "ids")]
-    return map_texts(df.select(*kept, text), text, work, f"__pieces array<struct<{ddl}>>").select(*kept, F.inline("__pieces"))
+            ids = np.array([*encode(t), end], np.int32)
+            cuts = np.array([0, *range(len(ids) % size or size, len(ids) + 1, size)])
+            all_ids.append(ids)
+            pieces.append(np.arange(len(cuts) - 1, dtype=np.int32))
+            starts.append(cuts[:-1])
+            lengths.append(np.diff(cuts))
+            counts.append(len(cuts) - 1)
+        length = np.concatenate(lengths)
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, length.cumsum()), pa.int32()), pa.array(np.concatenate(all_ids)))
+        columns = [pa.array(np.concatenate(pieces)), pa.array(np.concatenate(starts)), pa.array(length), ids]
+        rows = pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"])
+        return [pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), rows)]
+
+    added = ("piece", "start", "length", "ids")
+    kept = [c for c in df.columns if c != text and c not in added]
+    kind = "array<struct<piece: int, start: bigint, length: bigint, ids: array<int>>>"
+    return map_texts(df.select(*kept, text), text, work, f"__pieces {kind}").select(*kept, F.inline("__pieces"))
 
 
 def _worth(prices: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,11 +205,29 @@ def pack(pieces: DataFrame, keys: list[str], size: int = SEQUENCE) -> DataFrame:
 
 
 def pack_documents(documents: DataFrame, folder: str | None = None) -> DataFrame:
-    """Tokenise, cut and pack a table of documents; one row for each piece."""
-    checkpoint_root(documents.sparkSession)
-    pieces = cut(documents.select("doc_id", "text"), tokenizer_file(folder)).checkpoint()
-    return pack(pieces, ["doc_id", "piece"])
+    """Tokenise, cut and pack a table of documents; one row for each piece, with its ``ids``."""
+    spark = documents.sparkSession
+    # Files with columns of their own: counting and numbering pieces doesn't read their ids.
+    out = f"{fresh_root(spark, 'pieces')}/pieces"
+    cut(documents.select("doc_id", "text"), tokenizer_file(folder)).write.parquet(out)
+    return pack(spark.read.parquet(out), ["doc_id", "piece"])
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Replace ``ids`` by ``ids_crc32``, the CRC-32 of the ids as 32-bit numbers, lowest byte first."""
+    at = pieces.columns.index("ids")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(at)
+            flat, ends = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+            sums = pa.array([zlib.crc32(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            yield batch.set_column(at, "ids_crc32", sums)
+
+    fields = [T.StructField("ids_crc32", T.LongType()) if f.name == "ids" else f for f in pieces.schema.fields]
+    return pieces.mapInArrow(work, T.StructType(fields))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    return pack_documents(read_documents(spark, root))
+    """The place of every piece of every document, with a checksum of its ids."""
+    return with_checksums(pack_documents(read_documents(spark, root)))
