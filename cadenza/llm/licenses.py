@@ -1,14 +1,16 @@
-"""Finding licences that texts name, by ordered signatures.
+"""Finding licences that texts name, abbreviate or grant, by ordered signatures.
 
 A signature is a pattern over the words of a text and belongs to a licence.  Each one is
-tried only on texts that hold its keyword, and only texts that hold one of a few
-letters common to all of them are looked at closely.  Where the
+tried only on texts that hold its keyword, the longest text that all of its matches contain, and only
+texts with one of a few hints are looked at closely.  Where the
 places that two signatures found lie one in the other, the wider one stands; of equal ones, the
 one listed first.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,66 +19,135 @@ from cadenza.llm.urls import LOWER, UPPER
 
 OTHER = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 #: What every signature and phrase needs somewhere in the text, before case and punctuation are gone.
-HINT = rf"(?i)licen[cs]|copyright|public domain|spdx|(?:^|[{OTHER}])cc(?:0|[{OTHER}])"
+HINT = (
+    rf"(?i)licen[cs]|copyright|domain|commons|spdx|permission|permitted|redistribution|implied|bsd|apache|[gme]pl|eupl|cddl|wtfpl"
+    rf"|(?:^|[{OTHER}])cc(?:0|[{OTHER}])|(?:under|the)[{OTHER}]+(?:mit|isc|zlib)"
+)
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, keyword and name of each licence.  Names are patterns over lower-case words with one space between them.
+#: Label and name of each licence.  Names are patterns over lower-case words with one space between them.
 LICENSES = (
-    ("afl-3.0", "academic", r"academic free licen[cs]e(?: v| version)?(?: 3(?: 0)?)?"),
-    ("agpl-3.0", "affero", r"gnu affero general public licen[cs]e(?: v| version)?(?: ?3(?: 0)?)?"),
-    ("apache-1.1", "apache", r"apache(?: software)? licen[cs]e(?: v| version)? ?1 1"),
-    ("apache-2", "apache", r"apache(?: software)? licen[cs]e(?: v| version)? ?2(?: 0)?"),
-    ("artistic-2.0", "artistic", r"artistic licen[cs]e(?: v| version)?(?: 2(?: 0)?)?"),
-    ("blueoak-1.0.0", "oak", r"blue oak model licen[cs]e(?: 1 0 0)?"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) licen[cs]e"),
-    ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) licen[cs]e"),
-    ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd) licen[cs]e"),
-    ("bsl-1.0", "boost", r"boost software licen[cs]e(?: v| version)?(?: 1 0)?"),
-    ("busl-1.1", "business", r"business source licen[cs]e(?: 1 1)?"),
-    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", "attribution", r"creative commons attribution(?: \d 0)?(?: international| unported| generic)?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution non ?commercial(?: \d 0)?(?: international| unported)?"),
-    ("cc-by-nc-nd", "noderivatives", r"creative commons attribution non ?commercial no ?derivatives(?: \d 0)?"),
-    ("cc-by-nc-sa", "share", r"creative commons attribution non ?commercial share ?alike(?: \d 0)?"),
-    ("cc-by-nd", "derivatives", r"creative commons attribution no ?derivatives(?: \d 0)?"),
-    ("cc-by-sa", "share", r"creative commons attribution share ?alike(?: \d 0)?"),
-    ("cddl-1.0", "development", r"common development and distribution licen[cs]e(?: 1 0)?"),
-    ("cecill-2.1", "cecill", r"cecill(?: free software)? licen[cs]e(?: v?2 1)?"),
-    ("cpl-1.0", "common", r"common public licen[cs]e(?: v?1 0)?"),
-    ("ecl-2.0", "educational", r"educational community licen[cs]e(?: v| version)?(?: 2 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public licen[cs]e(?: v| version)? ?1 0"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[cs]e(?: v| version)?(?: ?2 0)?"),
-    ("eupl-1.2", "union", r"european union public licen[cs]e(?: v?1 2)?"),
-    ("gfdl-1.3", "documentation", r"gnu free documentation licen[cs]e(?: v| version)?(?: ?1 \d)?"),
-    ("gpl-2.0", "general", r"gnu general public licen[cs]e(?: v| version)? ?2(?: 0)?"),
-    ("gpl-3.0", "general", r"gnu general public licen[cs]e(?: v| version)? ?3(?: 0)?"),
-    ("gpl", "general", r"gnu general public licen[cs]e"),
-    ("isc", "isc", r"isc licen[cs]e"),
-    ("lgpl-2.1", "lesser", r"gnu lesser general public licen[cs]e(?: v| version)? ?2 1"),
-    ("lgpl-3.0", "lesser", r"gnu lesser general public licen[cs]e(?: v| version)?(?: ?3(?: 0)?)?"),
-    ("lppl-1.3c", "latex", r"latex project public licen[cs]e(?: v?1 3c?)?"),
-    ("mit", "mit", r"mit licen[cs]e"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e(?: v| version)? ?1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e(?: v| version)?(?: ?2 0)?"),
-    ("ms-pl", "microsoft", r"microsoft public licen[cs]e"),
-    ("ms-rl", "microsoft", r"microsoft reciprocal licen[cs]e"),
-    ("mulanpsl-2.0", "mulan", r"mulan permissive software licen[cs]e(?: v?2)?"),
-    ("ncsa", "illinois", r"university of illinois ncsa open source licen[cs]e"),
-    ("odbl-1.0", "database", r"open (?:data commons open )?database licen[cs]e(?: v?1 0)?"),
-    ("ofl-1.1", "font", r"sil open font licen[cs]e(?: v| version)?(?: ?1 1)?"),
-    ("osl-3.0", "open", r"open software licen[cs]e(?: v| version)?(?: ?3 0)?"),
-    ("php-3.01", "php", r"php licen[cs]e(?: v| version)?(?: ?3 01)?"),
-    ("postgresql", "postgresql", r"postgresql licen[cs]e"),
-    ("psf-2.0", "python", r"python software foundation licen[cs]e(?: v?2)?"),
-    ("public-domain", "domain", r"(?:released|dedicated|placed) (?:in|in to|into|to) the public domain"),
-    ("ruby", "ruby", r"ruby licen[cs]e"),
-    ("sspl-1.0", "side", r"server side public licen[cs]e(?: v?1)?"),
-    ("unlicense", "unlicense", r"the unlicense"),
-    ("upl-1.0", "universal", r"universal permissive licen[cs]e(?: v?1 0)?"),
-    ("w3c", "w3c", r"w3c software(?: notice and)? licen[cs]e"),
-    ("wtfpl", "want", r"do what the f\w+ you want to public licen[cs]e"),
-    ("zlib", "zlib", r"zlib(?: libpng)? licen[cs]e"),
-    ("zpl-2.1", "zope", r"zope public licen[cs]e(?: v?2 1)?"),
+    ("afl-3.0", r"academic free licen[cs]e(?: v| version)?(?: 3(?: 0)?)?"),
+    ("agpl-3.0", r"gnu affero general public licen[cs]e(?: v| version)?(?: ?3(?: 0)?)?"),
+    ("apache-1.1", r"apache(?: software)? licen[cs]e(?: v| version)? ?1 1"),
+    ("apache-2", r"apache(?: software)? licen[cs]e(?: v| version)? ?2(?: 0)?"),
+    ("apache", r"apache(?: software)? licen[cs]e"),
+    ("artistic-2.0", r"artistic licen[cs]e(?: v| version)?(?: 2(?: 0)?)?"),
+    ("blueoak-1.0.0", r"blue oak model licen[cs]e(?: 1 0 0)?"),
+    ("bsd-2-clause", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) licen[cs]e"),
+    ("bsd-3-clause", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) licen[cs]e"),
+    ("bsd-4-clause", r"(?:original bsd|bsd 4 clause|4 clause bsd) licen[cs]e"),
+    ("bsd", r"bsd(?: style)? licen[cs]e"),
+    ("bsl-1.0", r"boost software licen[cs]e(?: v| version)?(?: 1 0)?"),
+    ("busl-1.1", r"business source licen[cs]e(?: 1 1)?"),
+    ("cc0-1.0", r"cc0(?: 1 0)?(?: universal)?"),
+    ("cc-by", r"creative commons attribution(?: \d 0)?(?: international| unported| generic)?"),
+    ("cc-by-nc", r"creative commons attribution non ?commercial(?: \d 0)?(?: international| unported)?"),
+    ("cc-by-nc-nd", r"creative commons attribution non ?commercial no ?deriv(?:atives|ative works|s)(?: \d 0)?"),
+    ("cc-by-nc-sa", r"creative commons attribution non ?commercial share ?alike(?: \d 0)?"),
+    ("cc-by-nd", r"creative commons attribution no ?deriv(?:atives|ative works|s)(?: \d 0)?"),
+    ("cc-by-sa", r"creative commons attribution share ?alike(?: \d 0)?"),
+    ("cddl-1.0", r"common development and distribution licen[cs]e(?: 1 0)?"),
+    ("cecill-2.1", r"cecill(?: free software)? licen[cs]e(?: v?2 1)?"),
+    ("cpl-1.0", r"common public licen[cs]e(?: v?1 0)?"),
+    ("ecl-2.0", r"educational community licen[cs]e(?: v| version)?(?: 2 0)?"),
+    ("epl-1.0", r"eclipse public licen[cs]e(?: v| version)? ?1 0"),
+    ("epl-2.0", r"eclipse public licen[cs]e(?: v| version)?(?: ?2 0)?"),
+    ("eupl-1.2", r"european union public licen[cs]e(?: v?1 2)?"),
+    ("gfdl-1.3", r"gnu free documentation licen[cs]e(?: v| version)?(?: ?1 \d)?"),
+    ("gpl-2.0", r"gnu general public licen[cs]e(?: v| version)? ?2(?: 0)?"),
+    ("gpl-3.0", r"gnu general public licen[cs]e(?: v| version)? ?3(?: 0)?"),
+    ("gpl", r"gnu general public licen[cs]e"),
+    ("isc", r"isc licen[cs]e"),
+    ("lgpl-2.1", r"gnu lesser general public licen[cs]e(?: v| version)? ?2 1"),
+    ("lgpl-3.0", r"gnu lesser general public licen[cs]e(?: v| version)?(?: ?3(?: 0)?)?"),
+    ("lppl-1.3c", r"latex project public licen[cs]e(?: v?1 3c?)?"),
+    ("mit", r"mit licen[cs]e"),
+    ("mit", r"(?:mit x11|mit expat|expat) licen[cs]e"),
+    ("mpl-1.1", r"mozilla public licen[cs]e(?: v| version)? ?1 1"),
+    ("mpl-2.0", r"mozilla public licen[cs]e(?: v| version)?(?: ?2 0)?"),
+    ("ms-pl", r"microsoft public licen[cs]e"),
+    ("ms-rl", r"microsoft reciprocal licen[cs]e"),
+    ("mulanpsl-2.0", r"mulan permissive software licen[cs]e(?: v?2)?"),
+    ("ncsa", r"university of illinois ncsa open source licen[cs]e"),
+    ("odbl-1.0", r"open (?:data commons open )?database licen[cs]e(?: v?1 0)?"),
+    ("ofl-1.1", r"sil open font licen[cs]e(?: v| version)?(?: ?1 1)?"),
+    ("osl-3.0", r"open software licen[cs]e(?: v| version)?(?: ?3 0)?"),
+    ("php-3.01", r"php licen[cs]e(?: v| version)?(?: ?3 01)?"),
+    ("postgresql", r"postgresql licen[cs]e"),
+    ("psf-2.0", r"python software foundation licen[cs]e(?: v?2)?"),
+    ("public-domain", r"(?:released|dedicated|placed) (?:in|in to|into|to) the public domain"),
+    ("ruby", r"ruby licen[cs]e"),
+    ("sspl-1.0", r"server side public licen[cs]e(?: v?1)?"),
+    ("unlicense", r"the unlicense"),
+    ("upl-1.0", r"universal permissive licen[cs]e(?: v?1 0)?"),
+    ("w3c", r"w3c software(?: notice and)? licen[cs]e"),
+    ("wtfpl", r"do what the f\w+ you want to public licen[cs]e"),
+    ("zlib", r"zlib(?: libpng)? licen[cs]e"),
+    ("zpl-2.1", r"zope public licen[cs]e(?: v?2 1)?"),
+)
+#: A version's number may follow at once, or after a space, "v" or "version".
+V = " ?(?:v|version)? ?"
+#: Abbreviations, written and used like names.  Those that also mean other things need a version.
+SHORT = (
+    ("agpl-3.0", rf"agpl{V}3(?: 0)?"),
+    ("agpl", "agpl"),
+    ("apache-2", rf"apache{V}2 0"),
+    ("apache-2", rf"apache{V}2 licen[cs]e"),
+    ("bsd-2-clause", "bsd 2 clause"),
+    ("bsd-2-clause", "2 clause bsd"),
+    ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-3-clause", "3 clause bsd"),
+    ("bsd-4-clause", "bsd 4 clause"),
+    ("bsd-4-clause", "4 clause bsd"),
+    ("cc-by-nc-nd", r"cc by nc nd(?: \d \d)?"),
+    ("cc-by-nc-sa", r"cc by nc sa(?: \d \d)?"),
+    ("cc-by-nc", r"cc by nc(?: \d \d)?"),
+    ("cc-by-nd", r"cc by nd(?: \d \d)?"),
+    ("cc-by-sa", r"cc by sa(?: \d \d)?"),
+    ("cc-by", r"cc by(?: \d \d)?"),
+    ("cddl-1.0", rf"cddl{V}1 0"),
+    ("epl-1.0", rf"epl{V}1 0"),
+    ("epl-2.0", rf"epl{V}2 0"),
+    ("eupl-1.2", rf"eupl{V}1 2"),
+    ("gpl-2.0", rf"gpl{V}2(?: 0)?"),
+    ("gpl-3.0", rf"gpl{V}3(?: 0)?"),
+    ("gpl", "gpl"),
+    ("lgpl-2.0", rf"lgpl{V}2(?: 0)?"),
+    ("lgpl-2.1", rf"lgpl{V}2 1"),
+    ("lgpl-3.0", rf"lgpl{V}3(?: 0)?"),
+    ("lgpl", "lgpl"),
+    ("mpl-1.1", rf"mpl{V}1 1"),
+    ("mpl-2.0", rf"mpl{V}2(?: 0)?"),
+    ("wtfpl", "wtfpl"),
+)
+#: Names that mean a licence only where something is put under it.
+BARE = (("apache", "apache"), ("bsd", "bsd"), ("isc", "isc"), ("mit", "mit"), ("zlib", "zlib"))
+BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+FSF = "(?: as published by the free software foundation)?(?: either)? version "
+#: What licences say themselves, in files that may not name them.
+GRANTS = (
+    ("apache-1.1", BSD + ".{0,1500}?end user documentation included with the redistribution.{0,900}?endorse or promote products"),
+    ("bsd-4-clause", BSD + ".{0,900}?all advertising materials mentioning.{0,900}?endorse or promote products"),
+    ("bsd-3-clause", BSD + ".{0,1200}?endorse or promote products"),
+    ("bsd-2-clause", BSD + ".{0,900}?provided with the distribution this software is provided"),
+    ("bsd", BSD),
+    ("ncsa", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)? to deal with the software"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)?(?: to deal in the software)?"),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("upl-1.0", "permission is hereby granted free of charge and under any and all copyright rights"),
+    ("isc", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("0bsd", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("postgresql", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed"),
+    ("agpl-3.0", f"gnu affero general public license{FSF}3"),
+    ("lgpl-2.0", f"gnu (?:library|lesser) general public license{FSF}2(?: 0)?"),
+    ("lgpl-2.1", f"gnu (?:library|lesser) general public license{FSF}2 1"),
+    ("lgpl-3.0", f"gnu lesser general public license{FSF}3"),
+    ("gpl-2.0", f"gnu general public license{FSF}2"),
+    ("gpl-3.0", f"gnu general public license{FSF}3"),
 )
 #: Ways to name a licence, surest first, and how sure each one is: an identifier, a grant, a copy, a mention.
 FORMS = (
@@ -87,14 +158,24 @@ FORMS = (
 )
 
 
+def keyword(pattern: str) -> str:
+    """The longest text that every match of a pattern contains: what is neither optional nor a choice."""
+    while "(" in pattern:
+        pattern = re.sub(r"\([^()]*\)\??", "\n", pattern)
+    return max(re.split(r"\n|(?:\[[^]]*\]|\\\w|\.)(?:[+*?]|\{[^}]*\}\??)?|.\?", pattern), key=len)
+
+
 def signatures() -> list[tuple[str, str, str, float]]:
-    """Label, keyword, pattern and certainty of every signature, in order: each form of each licence."""
-    found = []
+    """Label, keyword, pattern and certainty of every signature, in order: grants, then each form of each name."""
+    found = [(label, grant, 1.0) for label, grant in GRANTS]
     for sure, form in FORMS:
-        for label, keyword, name in LICENSES:
-            identifier = " ".join(label.replace(".", " ").replace("-", " ").split())
-            found.append((label, "spdx" if "{id}" in form else keyword, f" {form.format(id=identifier, name=name)}(?= )", sure))
-    return found
+        if "{id}" in form:
+            labels = dict.fromkeys(label for label, _ in LICENSES + SHORT)
+            found += [(x, form.format(id=" ".join(re.split("[-.]", x))), sure) for x in labels]
+        else:
+            names = LICENSES + SHORT + BARE * (" under " in form)
+            found += [(label, form.format(name=name), sure) for label, name in names]
+    return [(label, keyword(f" {pattern}"), f" {pattern}(?= )", sure) for label, pattern, sure in found]
 
 
 def _places(text: Column, pattern: Column) -> Column:
