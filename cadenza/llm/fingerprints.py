@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.corpus import read_documents
+from cadenza.sources.tables import checkpoint_root
 
 BITS, HALF = 64, 32
 PAIR = 1 | 1 << HALF
@@ -121,7 +122,9 @@ def edited_documents(spark: SparkSession, root: str) -> DataFrame:
     about += ["n_chars", "digest"]
     found = fingerprints(both.select(*about, versions), [*about, "version"])
     pick = [F.max(F.when(F.col("version") == v, F.col("fingerprint"))).alias(name) for v, name in enumerate(("own", "edited"))]
-    found = found.groupBy(*about).agg(*pick)
+    # Only numbers and digests are left here, so writing them down is cheaper than reading all texts again for the next document.
+    checkpoint_root(spark)
+    found = found.groupBy(*about).agg(*pick).checkpoint()
     following = found.select(F.col("range").alias("next_range"), F.col("row").alias("next_row"), F.col("own").alias("next"))
 
     def shown(value: str) -> Column:
