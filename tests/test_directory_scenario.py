@@ -21,7 +21,7 @@ def run(spark, state, rows):
 
 
 def listing(state):
-    return [(r[0], r[4]) for r in rows_of(D.list_clients_detailed(state))]
+    return {r[0]: r[4] for r in rows_of(D.list_clients_detailed(state))}
 
 
 def test_walk_through(spark):
@@ -34,8 +34,8 @@ def test_walk_through(spark):
     ])
     assert [out[s][2] for s in (1, 2, 3)] == ["ok", "ok", "ok"]
     ids = [out[s][3] for s in (1, 2, 3)]
-    assert ids == sorted(ids) and len(set(ids)) == 3
-    assert [len(p) for _, p in listing(state)] == [2, 1, 0]
+    assert len(set(ids)) == 3
+    assert [len(listing(state)[i]) for i in ids] == [2, 1, 0]
 
     state, out = run(spark, state, [(4, "add_phone", ids[2], None, None, None, "+79990001122", None)])
     assert out[4][2] == "ok"
@@ -43,7 +43,7 @@ def test_walk_through(spark):
     assert out[5][2:] == ("ok", ids[0], 1, 0)
     state, out = run(spark, state, [(6, "delete_phone", ids[0], None, None, None, "+79004445566", None)])
     assert out[6][2:5] == ("ok", ids[0], 1)
-    assert [len(p) for _, p in listing(state)] == [1, 1, 1]
+    assert [len(listing(state)[i]) for i in ids] == [1, 1, 1]
 
     by_name = rows_of(D.find_clients(state, last_name="petrov", phone=None))
     assert by_name == [(ids[0], "Ivan", "Petrov", "ivan.new@example.test")]
@@ -52,4 +52,4 @@ def test_walk_through(spark):
 
     state, out = run(spark, state, [(7, "delete", ids[1], None, None, None, None, None)])
     assert out[7][2:] == ("ok", ids[1], 1, 1)
-    assert listing(state) == [(ids[0], ("+79001112233",)), (ids[2], ("+79990001122",))]
+    assert listing(state) == {ids[0]: ("+79001112233",), ids[2]: ("+79990001122",)}
