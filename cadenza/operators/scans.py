@@ -86,3 +86,18 @@ def next_after(df: DataFrame, keys: list[str], order: list[str], value: str, out
         .withColumn(out, F.least("__in", "__carry"))
         .drop("__b", "__in", "__carry")
     )
+
+
+def last_known(df: DataFrame, keys: list[str], order: list[str], values: list[str], span: int | None = None) -> DataFrame:
+    """Fill each NULL in ``values`` with the last non-NULL value of the key's rows before it."""
+    b = df.withColumn("__b", _bucket(order[0], span or BUCKET_SPAN))
+    tails = b.groupBy(*keys, "__b").agg(*[
+        F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(f"__t{i}") for i, v in enumerate(values)])
+    carry = tails.select(*keys, "__b", *[
+        F.last(f"__t{i}", ignorenulls=True).over(_by_bucket(keys, Window.unboundedPreceding, -1)).alias(f"__c{i}")
+        for i in range(len(values))])
+    inside = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    seen = b.withColumns({v: F.last(v, ignorenulls=True).over(inside) for v in values})
+    carried = [f"__c{i}" for i in range(len(values))]
+    return _attach(seen, carry, keys, carried).withColumns(
+        {v: F.coalesce(v, f"__c{i}") for i, v in enumerate(values)}).drop("__b", *carried)

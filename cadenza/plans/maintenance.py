@@ -50,7 +50,7 @@ def _side_by_side(name: str, first: DataFrame, first_col: str, second: DataFrame
 # --- removals with cascades ----------------------------------------------------
 
 
-def removal_times(db: Db, removals: DataFrame, order: str = "seq") -> dict[str, DataFrame]:
+def removal_times(db: Db, removals: DataFrame, order: str = "seq", stored_only: bool = True) -> dict[str, DataFrame]:
     """Each catalogue row tagged with ``__rm``: the order value of the request that removes it.
 
     Rows only disappear, so a row goes at the first request that reaches it,
@@ -58,17 +58,18 @@ def removal_times(db: Db, removals: DataFrame, order: str = "seq") -> dict[str,
     it removes the parent row itself.  For every entity that means the first
     request naming an id its table holds; links and tracks take the earliest
     of their parents' times.  ``__rm`` is NULL for rows that stay.
+
+    With ``stored_only=False`` a request also reaches rows that name an id which its own table never held.
     """
     r = removals.select("kind", *[c for _, c in REMOVAL_TARGETS.values()], F.col(order).alias("__ord"))
 
     def first(kind: str) -> DataFrame:
         table, col = REMOVAL_TARGETS[kind]
+        named = r.where((F.col("kind") == kind) & F.col(col).isNotNull()).groupBy(col).agg(F.min("__ord").alias(f"__{kind}"))
+        if not stored_only:
+            return named
         held = db[table].select(col).where(F.col(col).isNotNull()).distinct()
-        return (
-            r.where((F.col("kind") == kind) & F.col(col).isNotNull())
-            .groupBy(col).agg(F.min("__ord").alias(f"__{kind}"))
-            .join(held, col, "left_semi")
-        )
+        return named.join(held, col, "left_semi")
 
     album, track, artist, comp, genre = (first(k) for k in ("album", "track", "artist", "compilation", "genre"))
     tagged = {
@@ -85,7 +86,7 @@ def removal_times(db: Db, removals: DataFrame, order: str = "seq") -> dict[str,
         .withColumn("__rm", F.least("__artist", "__album")),
     }
     track_gone = (
-        tagged["tracks"].where(F.col("__rm").isNotNull())
+        tagged["tracks"].where(F.col("__rm").isNotNull()).select("track_id", "__rm").union(track)
         .groupBy("track_id").agg(F.min("__rm").alias("__track_gone"))
     )
     tagged["compilation_track"] = (

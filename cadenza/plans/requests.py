@@ -40,7 +40,7 @@ from cadenza import schema as S
 from cadenza.functions.text import length_without_trailing_spaces, supplied
 from cadenza.operators.scans import last_before, next_after, running_sum
 from cadenza.plans.directory import distinct_requests
-from cadenza.sources.tables import Tables, checkpoint_root, fresh_root, write_table
+from cadenza.sources.tables import Tables, checkpoint_root
 
 FAR_PAST = -(2**62)
 FAR_FUTURE = 2**62
@@ -52,12 +52,19 @@ PHONE_LIMIT = dict(S.PHONES.limits)["phone_number"]
 
 @dataclass
 class Applied:
-    """Result of applying requests: the new tables and one outcome per request."""
+    """Result of applying requests: the new tables and one outcome per request.
+
+    ``settled`` holds the requests with their ``ord``, ``status`` and, for accepted adds, the new
+    ``client_id``.  ``phone_lives`` holds every phone row that the requests created or may have removed, with
+    the moments ``created`` (``FAR_PAST`` for stored rows) and ``removed_at``.
+    """
 
     contacts: DataFrame
     phones: DataFrame
     outcomes: DataFrame
     rounds: int
+    settled: DataFrame
+    phone_lives: DataFrame
 
 
 def _too_long(col: str, limit: int) -> Column:
@@ -212,7 +219,7 @@ def apply_requests(
         .unionByName(r.select(F.col("client_id").alias("i")))
         .agg(F.least(F.min("i"), F.lit(0)).alias("m")).select("m").scalar()
     )
-    phone_base = phones.agg(F.coalesce(F.max("phone_id"), F.lit(0)).alias("m")).select("m").scalar()
+    phone_base = phones.agg((F.coalesce(F.max("phone_id"), F.lit(0)) + 1).alias("m")).select("m").scalar()
     width = r.agg(F.coalesce(F.max(F.size("phones")), F.lit(0)).alias("w")).select(
         (F.greatest(F.col("w"), F.lit(0)) + 1).alias("w")).scalar()
 
@@ -245,10 +252,12 @@ def apply_requests(
     added_phones = settled.where((F.col("op") == "add_phone") & (F.col("status") == "ok")).select(
         (phone_base + F.col("seq") * width).alias("phone_id"), "client_id", "phone_number",
         F.col("ord").alias("created"))
-    items = phones.select("phone_id", "client_id", "phone_number",
-                          F.lit(FAR_PAST).alias("created")).unionByName(added_phones)
     dp = settled.where((F.col("op") == "delete_phone") & F.col("client_id").isNotNull()
                        & F.col("phone_number").isNotNull())
+    # Phone rows of clients that no request deletes anything from stay as they are.
+    losing = dp.select("client_id").unionByName(dels.select("client_id")).distinct()
+    items = phones.join(losing, "client_id", "left_semi").select(
+        "phone_id", "client_id", "phone_number", F.lit(FAR_PAST).alias("created")).unionByName(added_phones)
     timeline = items.select("phone_id", "client_id", "phone_number", F.col("created").alias("t"),
                             F.lit(1).alias("is_item")).unionByName(
         dp.select(F.lit(None).cast("bigint").alias("phone_id"), "client_id", "phone_number",
@@ -261,7 +270,7 @@ def apply_requests(
         # every phone row) is not needed.
         scanned = timeline.withColumn("next_dp", F.lit(None).cast("bigint"))
     fates = (
-        scanned.where(F.col("is_item") == 1)
+        scanned.where(F.col("is_item") == 1).withColumnRenamed("t", "created")
         .join(cstate.select("client_id", "del_ord"), "client_id", "left")
         .withColumn("removed_at", F.least("next_dp", "del_ord"))
         .checkpoint(eager=True)
@@ -277,7 +286,7 @@ def apply_requests(
     status = F.when(F.col("op") == "delete_phone", F.when(n_dp > 0, "ok").otherwise("not_found")).otherwise(
         F.col("status"))
     is_ok = status == "ok"
-    new_id = client_base - F.col("seq")
+    new_id = client_base - 1 - F.col("seq")
     rows = (
         F.when(~is_ok, 0)
         .when(F.col("op") == "add", 1 + F.greatest(F.coalesce(F.size("phones"), F.lit(0)), F.lit(0)))
@@ -297,8 +306,9 @@ def apply_requests(
     ok_adds = settled.where((F.col("op") == "add") & (F.col("status") == "ok"))
     new_clients = ok_adds.select(new_id.alias("client_id"), "first_name", "last_name", "email")
     new_client_phones = ok_adds.select(
-        "seq", new_id.alias("client_id"), F.posexplode("phones").alias("pos", "phone_number")
-    ).select((phone_base + F.col("seq") * width + F.col("pos")).alias("phone_id"), "client_id", "phone_number")
+        "seq", "ord", new_id.alias("client_id"), F.posexplode("phones").alias("pos", "phone_number")
+    ).select((phone_base + F.col("seq") * width + F.col("pos")).alias("phone_id"), "client_id", "phone_number",
+             F.col("ord").alias("created"))
     ok_changes = settled.where((F.col("op") == "change") & (F.col("status") == "ok"))
     latest = ok_changes.groupBy("client_id").agg(*[
         F.max_by(F.col(c), F.when(supplied(c), F.col("ord"))).alias("new_" + c)
@@ -311,30 +321,17 @@ def apply_requests(
                                for c in ("first_name", "last_name", "email")])
         .unionByName(new_clients)
     )
-    new_phones = fates.where(F.col("removed_at").isNull()).select(
-        "phone_id", "client_id", "phone_number").unionByName(new_client_phones)
-    return Applied(new_contacts, new_phones, outcomes, rounds)
-
-
-def _apply_at(spark: SparkSession, root: str, op: str | None, label: str) -> tuple[Applied, str]:
-    db = Tables(spark, root)
-    reqs = distinct_requests(db["contact_requests"], op)
-    applied = apply_requests(db["contacts"], db["phones"], reqs)
-    out = fresh_root(spark, label)
-    write_table(applied.contacts, out, "contacts")
-    write_table(applied.phones, out, "phones")
-    write_table(applied.outcomes.drop("ord"), out, "outcomes")
-    return applied, out
-
-
-def _outcomes(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/outcomes.parquet")
-
-
-def apply_contact_requests_at(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the whole request log in seq order; write the new tables; one outcome per seq."""
-    _, out = _apply_at(spark, root, None, "directory")
-    return _outcomes(spark, out).select("seq", "op", "status", "client_id", "rows_affected")
+    lives = fates.select("phone_id", "client_id", "phone_number", "created", "removed_at").unionByName(
+        new_client_phones.withColumn("removed_at", F.lit(None).cast("bigint")))
+    went = fates.where(F.col("removed_at").isNotNull() & (F.col("created") == FAR_PAST)).select(
+        F.col("phone_id").alias("__id"), F.col("client_id").alias("__client"), F.col("phone_number").alias("__number"))
+    same_row = (F.col("phone_id").eqNullSafe(F.col("__id")) & F.col("client_id").eqNullSafe(F.col("__client"))
+                & F.col("phone_number").eqNullSafe(F.col("__number")))
+    new_phones = phones.select("phone_id", "client_id", "phone_number").join(went, same_row, "left_anti").unionByName(
+        lives.where(F.col("removed_at").isNull() & (F.col("created") > FAR_PAST)).drop("created", "removed_at"))
+    settled = settled.withColumn("client_id", F.when((F.col("op") == "add") & (F.col("status") == "ok"), new_id)
+                                 .otherwise(F.col("client_id")).cast("bigint"))
+    return Applied(new_contacts, new_phones, outcomes, rounds, settled, lives)
 
 
 def request_outcome_summary_at(spark: SparkSession, root: str) -> DataFrame:
@@ -342,28 +339,3 @@ def request_outcome_summary_at(spark: SparkSession, root: str) -> DataFrame:
     db = Tables(spark, root)
     applied = apply_requests(db["contacts"], db["phones"], distinct_requests(db["contact_requests"]))
     return applied.outcomes.groupBy("op", "status").agg(F.count(F.lit(1)).alias("requests"))
-
-
-def add_clients_at(spark: SparkSession, root: str) -> DataFrame:
-    _, out = _apply_at(spark, root, "add", "add-clients")
-    return _outcomes(spark, out).select("seq", "status", "client_id", "rows_affected")
-
-
-def add_phones_at(spark: SparkSession, root: str) -> DataFrame:
-    _, out = _apply_at(spark, root, "add_phone", "add-phones")
-    return _outcomes(spark, out).select("seq", "status", "rows_affected")
-
-
-def change_clients_at(spark: SparkSession, root: str) -> DataFrame:
-    _, out = _apply_at(spark, root, "change", "change-clients")
-    return _outcomes(spark, out).select("seq", "status", "rows_affected")
-
-
-def delete_phones_at(spark: SparkSession, root: str) -> DataFrame:
-    _, out = _apply_at(spark, root, "delete_phone", "delete-phones")
-    return _outcomes(spark, out).select("seq", "status", "rows_affected")
-
-
-def delete_clients_at(spark: SparkSession, root: str) -> DataFrame:
-    _, out = _apply_at(spark, root, "delete", "delete-clients")
-    return _outcomes(spark, out).select("seq", "status", "rows_affected", "phones_removed")

@@ -23,7 +23,7 @@ def simulate(contacts, phones, requests):
     ph = {p[0]: (p[1], p[2]) for p in phones}
     ids = [c[0] for c in contacts] + [r["client_id"] for r in requests if r["client_id"] is not None]
     client_base = min([0, *ids])
-    phone_base = max([p[0] for p in phones], default=0)
+    phone_base = max([p[0] for p in phones], default=0) + 1
     width = max([len(r["phones"]) for r in requests if r["phones"] is not None], default=0) + 1
     out = {}
     for r in requests:
@@ -42,9 +42,11 @@ def simulate(contacts, phones, requests):
                 status = "unique"
             else:
                 status = "ok"
-                new = client_base - seq
+                new = client_base - 1 - seq
+                assert new not in clients
                 clients[new] = [r["first_name"], r["last_name"], r["email"]]
                 for i, p in enumerate(plist):
+                    assert phone_base + seq * width + i not in ph
                     ph[phone_base + seq * width + i] = (new, p)
                 rows, out_cid = 1 + len(plist), new
         elif op == "add_phone":
@@ -56,6 +58,7 @@ def simulate(contacts, phones, requests):
                 status = "foreign_key"
             else:
                 status, rows = "ok", 1
+                assert phone_base + seq * width not in ph
                 ph[phone_base + seq * width] = (cid, r["phone_number"])
         elif op == "change":
             f = {k: r[k] for k in ("first_name", "last_name", "email") if supplied(r[k])}
