@@ -30,11 +30,15 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cadenza import schema as S
 from cadenza.operators.ordering import dense_positions
+from cadenza.plans.changes import utc_day
+from cadenza.plans.health import health_by_day
 from cadenza.plans.maintenance import apply_removals
 from cadenza.plans.requests import apply_requests
+from cadenza.sources.snapshots import Snapshots
 from cadenza.sources.tables import Tables, conform, fresh_root, read_table, table_path, write_table
 
 
@@ -135,6 +139,11 @@ def _run(spark: SparkSession, root: str, log: str, names: list[str], out: str,
     return spark.read.parquet(*paths)
 
 
+def _run_available(writer: DataStreamWriter, out: str) -> None:
+    """Run a stream over everything that has arrived, going on from its checkpoint."""
+    writer.option("checkpointLocation", f"{out}/_stream").trigger(availableNow=True).start().awaitTermination()
+
+
 def _apply_directory(state: dict, reqs: DataFrame) -> tuple[dict, DataFrame]:
     applied = apply_requests(state["contacts"], state["phones"], reqs, order="arrival")
     outcomes = applied.outcomes.select("seq", "op", "status", "client_id", "rows_affected")
@@ -172,6 +181,34 @@ def stream_removals_at(spark: SparkSession, root: str) -> DataFrame:
     return stream_removals(spark, root)
 
 
+def catalogue_health_over_time(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = 1) -> DataFrame:
+    """Violating rows of each catalogue constraint after each date's removals, with the ``removals`` log read as a stream.
+
+    Every batch commits the removals it has read, once, and the counts follow from all of them, so neither late rows nor
+    restarts change a result.  Calling it again with the same ``out`` reads what has arrived since.
+    """
+    out = out or fresh_root(spark, "catalogue-health")
+    store = Snapshots(spark, out, root)
+
+    def handle(batch_df: DataFrame, batch_id: int) -> None:
+        if (store.until() if store.until() is not None else -1) >= batch_id:
+            return  # committed before a stop
+        folder = store.folder()
+        write_table(batch_df.withColumn("day", utc_day("requested_at")).drop("__file", "__row"), folder, "removals")
+        store.commit(folder, batch_id, ["removals"])
+
+    _run_available(_stream(spark, root, "removals", files_per_batch).writeStream.foreachBatch(handle), out)
+    removals = store.records("removals")
+    if removals is None:
+        raise RuntimeError("no batch of removals has been read")
+    return health_by_day(Tables(spark, root), removals).withColumn("removal_date", F.date_from_unix_date(F.col("day").cast("int"))).select(
+        "removal_date", "table_name", "constraint_kind", "columns", "violating_rows")
+
+
+def catalogue_health_over_time_at(spark: SparkSession, root: str) -> DataFrame:
+    return catalogue_health_over_time(spark, root)
+
+
 def request_counts_per_hour(spark: SparkSession, root: str, out: str | None = None,
                             files_per_batch: int = 1) -> DataFrame:
     """Requests per operation in hourly UTC windows of ``requested_at``, each seq once.
