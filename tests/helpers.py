@@ -37,3 +37,18 @@ def duck(root: str, sql: str):
 
 def same_bag(a, b):
     return Counter(a) == Counter(b)
+
+
+#: Unicode's White_Space characters.
+WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+
+
+def lower(text):
+    """Lower case, one character at a time."""
+    return "".join("i" if c == "İ" else c.lower() for c in text)
+
+
+def key_of(text):
+    """Text without outer white space, with single spaces inside and in lower case."""
+    spaced = "".join(" " if c in WHITE_SPACE else c for c in text)
+    return lower(" ".join(word for word in spaced.split(" ") if word))
