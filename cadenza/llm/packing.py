@@ -45,8 +45,8 @@ GROUPS = 256
 def tokenizer_file(folder: str | None = None) -> str:
     """The tokenizer's description, read on the driver; its size doesn't depend on the data."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
-        model = json.load(f)["model"]
-    return json.dumps(model["vocab"])
+        found = json.load(f)
+    return json.dumps({"words": found["model"]["vocab"], "special": {t["content"]: t["id"] for t in found["added_tokens"] if t["special"]}})
 
 
 @functools.lru_cache(1)
@@ -54,21 +54,29 @@ def _encoding(vocabulary: str) -> tiktoken.Encoding:
     # The file writes bytes as printable characters: those that print stand for themselves, the rest follow from 256 on.
     plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    ranks = {bytes(byte_of[c] for c in word): i for word, i in json.loads(vocabulary).items()}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    found = json.loads(vocabulary)
+    special = found["special"]
+    ranks = {bytes(byte_of[c] for c in word): i for word, i in found["words"].items() if word not in special}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut(df: DataFrame, vocabulary: str, text: str = "text", size: int = SEQUENCE, end: int = END_OF_DOCUMENT) -> DataFrame:
     """Tokenise texts and cut them into pieces: one row for each piece.
 
     Each text's ids are followed by ``end``, so a null or empty text is one piece of
-    length 1.  Names of special tokens in a text are ordinary text.  Only a
+    length 1.  The name of a special token in a text becomes that token, as in the tokenizer itself.  Only a
     document longer than ``size`` is cut; its first piece takes the remainder.  Adds ``piece, start,
     length, ids``.
     """
 
     def work(texts: list[str]) -> list[pa.Array]:
-        encode = _encoding(vocabulary).encode_ordinary
+        encoding = _encoding(vocabulary)
+        special = encoding.special_tokens_set
+
+        def encode(t: str) -> list[int]:
+            named = any(name in t for name in special)
+            return encoding.encode(t, allowed_special="all") if named else encoding.encode_ordinary(t)
+
         all_ids, pieces, starts, lengths, counts = [], [], [], [], [0]
         for t in texts:
             ids = np.array([*encode(t), end], np.int32)

@@ -20,16 +20,22 @@ meet in one task.  Its strings are then hashed as a whole and meet by that hash
 from __future__ import annotations
 
 import hashlib
+import json
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cadenza.llm import repeated_words
 from cadenza.llm.corpus import read_documents
 from cadenza.llm.meeting import Parts, by_point, gathered, meet, slice_hash, sums, to_parts
+from cadenza.sources.tables import fresh_root
 
 LENGTH = 200
+#: Words in a row that tell passages apart when one copy is to stay.
+WINDOW = 13
 #: Bytes of the short strings whose hashes represent a longer one.
 GRAM = 64
 SHALLOW = 24
@@ -299,6 +305,14 @@ def removed_spans(df: DataFrame, work, schema: str, key: str = "doc_id", text: s
     return rows.withColumnsRenamed({"key": key} | {f"more{i}": c for i, c in enumerate(more)})
 
 
+def _whole_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """A character goes if any of its bytes does."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(first):
+        return removed
+    return np.repeat(np.logical_or.reduceat(removed, first), np.diff(np.append(first, len(data))))
+
+
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """The same rows with repeated strings taken out of their texts.
 
@@ -307,15 +321,46 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     more = tuple(c for c in df.columns if c not in (key, text))
 
     def rest(data: np.ndarray, removed: np.ndarray):
-        first = np.flatnonzero((data & 0xC0) != 0x80)
-        if len(first):
-            size = np.diff(np.append(first, len(data)))
-            removed = np.repeat(np.logical_or.reduceat(removed, first), size)
-        return (data[~removed].tobytes().decode(),)
+        return (data[~_whole_characters(data, removed)].tobytes().decode(),)
 
     return removed_spans(df, rest, "text string", key, text, length, more).withColumnRenamed("text", text).select(df.columns)
 
 
+def keep_one_copy(df: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+    """The same rows with repeated strings taken out of all texts but one.
+
+    The removed passages are compared with each other by ``WINDOW`` consecutive words, and words that no earlier passage
+    has in such a row return to their place.  Passages with fewer words return unless an earlier one is equal.  So the first copy of everything
+    stays, and others leave a few words at most where passages overlap.  Null texts become empty.
+    """
+    spark = df.sparkSession
+    out = fresh_root(spark, "repeated-strings")
+    more = tuple(c for c in df.columns if c not in (key, text))
+
+    def cut(data: np.ndarray, removed: np.ndarray):
+        """What stays and what goes, in turns."""
+        removed = _whole_characters(data, removed)
+        edges = [0, *np.concatenate(list(zip(*_runs(removed)))).tolist(), len(data)] if removed.any() else [0, len(data)]
+        return (json.dumps([data[a:b].tobytes().decode() for a, b in zip(edges, edges[1:])]),)
+
+    pieces = removed_spans(df, cut, "__pieces string", key, text, length, more)
+    pieces = pieces.withColumn("__row", F.monotonically_increasing_id())
+    pieces.write.parquet(f"{out}/pieces")
+    pieces = spark.read.parquet(f"{out}/pieces").withColumn("__pieces", F.from_json("__pieces", "array<string>"))
+    passages = pieces.where(F.size("__pieces") > 1).select("__row", F.posexplode("__pieces").alias("at", "passage")).where("at % 2 = 1")
+    passages.withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{out}/passages")
+    passages = spark.read.parquet(f"{out}/passages")
+    new = repeated_words.remove_repeats(passages, "number", "passage", WINDOW)
+    equal = passages.groupBy(F.xxhash64("passage").alias("h"), "passage").agg(F.min("number").alias("number")).select("number", F.lit(True).alias("first"))
+    back = F.when((F.col("n_words") < WINDOW) & F.col("first").isNull(), "").when(F.col("n_removed") == 0, F.col("passage")).otherwise(F.col("kept"))
+    back = passages.join(new, "number").join(equal, "number", "left").groupBy("__row").agg(
+        F.map_from_entries(F.collect_list(F.struct("at", back.alias("text")))).alias("__back"))
+    put_back = F.array_join(F.transform("__pieces", lambda x, i: F.when(i % 2 == 0, x).otherwise(F.col("__back")[i])), "")
+    whole = pieces.where(F.size("__pieces") == 1).withColumn(text, F.col("__pieces")[0])
+    mended = pieces.where(F.size("__pieces") > 1).join(back, "__row").withColumn(text, put_back)
+    return whole.select(df.columns).unionByName(mended.select(df.columns))
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Bytes removed from each document, in how many runs, and a digest of the rest."""
 

@@ -47,6 +47,8 @@ ESCAPED = re.compile(r"\\(?:u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|x[0-9A-Fa-f]{2})|&#(
 DIGITS = "[A-Za-z0-9+/_-]"
 LEAST_DIGITS = 16
 BASE64 = re.compile(rf"{DIGITS}{{{LEAST_DIGITS},}}")
+#: Printable text within other data, with one or two bytes a character.
+STRETCH = re.compile(rb"[\t\r\n\x20-\x7e]{12,}|(?:[\t\r\n\x20-\x7e]\0){12,}|(?:\0[\t\r\n\x20-\x7e]){12,}")
 #: A line end, plain or written as an escape, with the indentation around it.
 LINE_END = r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 LINES = re.compile(rf"(?<!{DIGITS}){DIGITS}++(?:{LINE_END}{DIGITS}++)+")
@@ -219,6 +221,19 @@ def _from_base64(text: str, lines: Lines) -> Iterator[tuple[str, Places]] | None
     return iter([(decoded, (where[first // 3 * 4 + first % 3], where[last // 3 * 4 + last % 3 + 1] + 1))])
 
 
+def _stretches(text: str, start: int, end: int) -> Iterator[tuple[str, Places]]:
+    """Printable text in what the digits from ``start`` to ``end`` stand for, whichever of the first four begins it.
+
+    Digits of base64 also separate words, as in addresses and names, so other text may stand directly before it.
+    """
+    for first in range(start, start + 4):
+        for m in STRETCH.finditer(_bytes(text[first:end])):
+            at = np.arange(*m.span())
+            found = np.frombuffer(m[0], np.uint8)
+            at, found = at[found > 0], found[found > 0]
+            yield found.tobytes().decode(), (first + at // 3 * 4 + at % 3, first + at // 3 * 4 + at % 3 + 2)
+
+
 def _wrapped(text: str) -> Iterator[list[Lines]]:
     """Lines that may hold one stretch of base64, in several readings, the longest first.
 
@@ -253,8 +268,8 @@ def _layers(text: str) -> Iterator[tuple[str, Places]]:
                 yield from found
                 break
     for m in BASE64.finditer(text):
-        if m.span() not in joined and (found := _from_base64(text, [m.span()])):
-            yield from found
+        if m.span() not in joined:
+            yield from _from_base64(text, [m.span()]) or _stretches(text, *m.span())
 
 
 def find(text: str) -> list[tuple[int, int, int, int]]:

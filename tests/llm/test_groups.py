@@ -48,6 +48,31 @@ def test_repeated_bytes(spark, monkeypatch, sorted_together):
     assert {r.doc_id: bytes(r.kept) for r in found.collect()} == want
 
 
+def test_one_copy_of_each_passage_stays(spark):
+    pick = np.random.default_rng(5)
+
+    def text(n):
+        return " ".join("".join(pick.choice(list("abcdefghé"), pick.integers(2, 9))) for _ in range(n))
+
+    shared, other, unbroken = text(60), text(80).replace(" ", "\n", 9), "x1y2" * 70
+    own = [text(n) for n in (30, 40, 50, 20, 35, 25, 10, 45)]
+    rows = [
+        (7, f"{own[0]} {shared} {own[1]}"), (3, f"{own[2]} {shared}"), (9, f"{shared} {other} {own[3]}"), (5, f"{other} {own[4]} {other}"),
+        (1, f"{own[5]} {unbroken}"), (2, f"{unbroken} {own[6]}"), (4, own[7]), (None, None), (6, ""),
+    ]
+    df = spark.createDataFrame([(i, t, "kept") for i, t in rows], "doc_id long, text string, pieces string")
+    got = repeated_bytes.keep_one_copy(df).collect()
+    assert sorted(str(r.doc_id) for r in got) == sorted(str(i) for i, _ in rows) and {r.pieces for r in got} == {"kept"}
+    found = {r.doc_id: r.text for r in got}
+    everything = "|".join(found.values())
+    for passage in (shared, other, unbroken):
+        # Where copies begin and end may shift by a word or two.
+        middle = passage[20:-20]
+        assert everything.count(middle) == 1
+    assert all(t[10:-10] in everything for t in own) and found[4] == own[7]
+    assert len(everything) < sum(map(len, [shared, other, unbroken, *own])) + 200
+
+
 def test_repeated_words(spark):
     rows = passages(2, ["a", "b", "a", "the", "quick fox", "\n"])
     rows.append((5, rows[7][1]))  # a second row with the same key
