@@ -20,7 +20,10 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality rules reject, and lines that they remove from the others."""
+    """Drop documents that the quality rules reject, and lines that they remove from the others.
+
+    Null and empty texts are rejected.  Each row is judged on its own, so repeated rows share their fate.
+    """
     judged = quality.judge(docs).where("kept")
     return _measured(judged.withColumn("text", F.col("cleaned")).select(docs.columns))
 
@@ -40,17 +43,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take long strings that stand more than once out of the texts."""
-    return _measured(repeated_bytes.remove_repeats(docs))
+    """Take long strings that stand more than once out of all texts but one.
+
+    Null texts become empty.  Rows stay, also those that repeat others, whose texts become empty.
+    """
+    return _measured(repeated_bytes.keep_one_copy(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace credentials by a mark."""
+    """Replace credentials by a mark.  Null and empty texts stay as they are, and equal texts equal."""
     return _measured(secrets.mask(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenise the documents and give each piece a place in a training sequence."""
+    """Tokenise the documents and give each piece a place in a training sequence.
+
+    A null or empty text is one piece that only holds the end of a document.  Repeated rows are packed one by one.
+    """
     return packing.pack_documents(docs)
 
 
