@@ -76,23 +76,26 @@ def _outstanding(store: Snapshots, requests: DataFrame) -> DataFrame:
 # --- one commit for a whole log ------------------------------------------------------
 
 
+def commit_requests(store: Snapshots, requests: DataFrame, at: int, order: str = "seq") -> None:
+    """Apply requests to the directory of a snapshot log and make all that they change visible at once."""
+    contacts = store["contacts"]
+    applied = apply_requests(contacts, store["phones"], requests, order)
+    folder = store.folder()
+    for name, df in _directory_changes(contacts, applied, lambda _: F.lit(at).cast("bigint")).items():
+        write_table(df, folder, name)
+    write_table(applied.outcomes.drop("ord"), folder, "outcomes")
+    store.commit(folder, at, [*TABLES, "outcomes"])
+
+
 def apply_log(spark: SparkSession, root: str, out: str | None = None, op: str | None = None) -> Snapshots:
     """Apply the requests of one kind, or all, to the directory under ``root``, in ``seq`` order, and commit them together.
 
     Requests that arrive later are applied by the next call with the same ``out``, after those already committed.
     """
     store = Snapshots(spark, out or fresh_root(spark, f"directory-{op or 'all'}"), root)
-    todo = _outstanding(store, distinct_requests(read_table(spark, root, "contact_requests"), op))
-    if store.until() is not None and todo.isEmpty():
-        return store
-    now = (store.until() or 0) + 1
-    contacts = store["contacts"]
-    applied = apply_requests(contacts, store["phones"], todo)
-    folder = store.folder()
-    for name, df in _directory_changes(contacts, applied, lambda _: F.lit(now).cast("bigint")).items():
-        write_table(df, folder, name)
-    write_table(applied.outcomes.drop("ord"), folder, "outcomes")
-    store.commit(folder, now, [*TABLES, "outcomes"])
+    todo, last = _outstanding(store, distinct_requests(read_table(spark, root, "contact_requests"), op)), store.until()
+    if last is None or not todo.isEmpty():
+        commit_requests(store, todo, (last or 0) + 1)
     return store
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadenza import schema as S
 from cadenza.functions.text import length_without_trailing_spaces
+from cadenza.sources.snapshots import Snapshots
 from cadenza.sources.tables import Tables, fresh_root, read_table, table_path, write_table
 
 Db = Mapping[str, DataFrame]
@@ -96,39 +97,65 @@ def removal_times(db: Db, removals: DataFrame, order: str = "seq", stored_only:
     return {t.name: tagged[t.name].select(*t.column_names, "__rm") for t in S.CATALOGUE}
 
 
-def apply_removals(db: Db, removals: DataFrame, order: str = "seq") -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply removal requests in the order of ``order``, with cascades.
+def removal_outcomes(gone: dict[str, DataFrame], removals: DataFrame, order: str = "seq") -> DataFrame:
+    """One outcome per request from the removed rows of each table, tagged with ``__rm``.
 
-    Returns the eight resulting tables and one outcome per request:
-    ``seq, kind, status, rows_deleted``.  ``ok`` means the named table held
-    the id when the request ran.
+    ``ok`` means the named table held the id when the request ran.
     """
-    tagged = removal_times(db, removals, order)
     counts = _union([
-        df.where(F.col("__rm").isNotNull()).groupBy("__rm").agg(F.count(F.lit(1)).alias("n"))
+        df.groupBy("__rm").agg(F.count(F.lit(1)).alias("n"))
         .select(F.lit(name).alias("table_name"), F.col("__rm").alias("__ord"), "n")
-        for name, df in tagged.items()
+        for name, df in gone.items()
     ])
     named = F.create_map(*[x for k, (t, _) in REMOVAL_TARGETS.items() for x in (F.lit(k), F.lit(t))])
     per_request = removals.select("seq", "kind", F.col(order).alias("__ord")).join(counts, "__ord", "left")
-    outcomes = per_request.groupBy("seq", "kind").agg(
+    return per_request.groupBy("seq", "kind").agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_deleted"),
         F.coalesce(F.sum(F.when(F.col("table_name") == named[F.col("kind")], F.col("n"))), F.lit(0)).alias("__named"),
     ).select("seq", "kind", F.when(F.col("__named") > 0, "ok").otherwise("not_found").alias("status"),
              "rows_deleted")
+
+
+def apply_removals(db: Db, removals: DataFrame, order: str = "seq") -> tuple[dict[str, DataFrame], DataFrame]:
+    """Apply removal requests in the order of ``order``, with cascades.
+
+    Returns the eight resulting tables and one outcome per request:
+    ``seq, kind, status, rows_deleted``.
+    """
+    tagged = removal_times(db, removals, order)
+    gone = {name: df.where(F.col("__rm").isNotNull()) for name, df in tagged.items()}
     remaining = {name: df.where(F.col("__rm").isNull()).drop("__rm") for name, df in tagged.items()}
-    return remaining, outcomes
+    return remaining, removal_outcomes(gone, removals, order)
+
+
+def commit_removals(store: Snapshots, removals: DataFrame, at: int, order: str = "seq") -> None:
+    """Apply removal requests to the tables of a snapshot log; only the removed rows are written, all at once visible."""
+    folder, gone = store.folder(), {}
+    for name, df in removal_times(store, removals, order).items():
+        removed = df.where(F.col("__rm").isNotNull()).withColumns({"__at": F.lit(at).cast("bigint"), "__gone": F.lit(True)})
+        gone[name] = store.spark.read.parquet(write_table(removed, folder, name))
+    write_table(removal_outcomes(gone, removals, order), folder, "outcomes")
+    store.commit(folder, at, [*gone, "outcomes"])
+
+
+def apply_removal_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the removal log in seq order, write the eight resulting tables and return one outcome per request.
+
+    Started again with the same ``out`` it goes on after the last commit, with the requests that have no outcome yet.
+    """
+    store = Snapshots(spark, out or fresh_root(spark, "removals"), root)
+    todo, done = read_table(spark, root, "removals"), store.records("outcomes")
+    if done is not None:
+        todo = todo.join(done.select("seq"), "seq", "left_anti")
+    if done is None or not todo.isEmpty():
+        commit_removals(store, todo, (store.until() or 0) + 1)
+    if not store.entries()[-1].whole:
+        store.compact([t.name for t in S.CATALOGUE])
+    return store.records("outcomes")
 
 
 def apply_removals_at(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the removal log in seq order; write the eight resulting tables."""
-    db = Tables(spark, root)
-    remaining, outcomes = apply_removals(db, db["removals"])
-    out = fresh_root(spark, "removals")
-    for name, df in remaining.items():
-        write_table(df, out, name)
-    write_table(outcomes, out, "outcomes")
-    return spark.read.parquet(table_path(out, "outcomes"))
+    return apply_removal_log(spark, root)
 
 
 def cascade_delete(db: Db, album_ids: DataFrame) -> dict[str, DataFrame]:

@@ -4,42 +4,42 @@ The logs are read with Structured Streaming's file source, so new files are
 picked up as they land.  Rows are applied in arrival order: file path, then
 row position in the file.  Each micro-batch is handled in ``foreachBatch``:
 
-1. read the state committed by the previous batch (or the starting tables),
-2. keep the first arrival of every request id not applied before,
-3. apply the batch with the same engine as the batch jobs, ordered by
+1. keep the first arrival of every request id that has no outcome yet,
+2. apply the batch with the same engine as the batch jobs, ordered by
    arrival, and
-4. write the new state and the batch's outcomes into a new attempt folder
-   under its batch id, then append a commit row naming that attempt.
-
-If a run stops after step 4 started but before Spark recorded the batch,
-the restarted query replays the same batch id with the same rows into a new
-attempt folder; readers take one committed attempt per batch, so nothing is
-applied twice, nothing is skipped and no earlier output is ever deleted.  State lives under the output folder, which should be shared storage
-(by default a new folder under ``spark.checkpoint.dir``).
-
-Every batch rewrites the state tables it changes.  That is simple and exact;
-for very large tables and frequent small batches, a table format with MERGE
-support would let a batch write only the changed rows.
+3. write the rows that come and go, with the batch's outcomes, and make all of it visible with
+   one entry in a snapshot log, stamped with the batch's number.
+
+If a run stops before the entry, nothing has happened and the restarted query applies the batch; if it
+stops between the entry and Spark's own record of the batch, the batch comes again and is skipped.  All of this lives under
+the output folder, which should be shared storage (by default a new folder under ``spark.checkpoint.dir``).
+Every ``COMPACTED`` batches the changes are merged into whole tables, which later batches read.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cadenza import schema as S
 from cadenza.operators.ordering import dense_positions
-from cadenza.plans.changes import utc_day
+from cadenza.plans.changes import TABLES, commit_requests, utc_day
 from cadenza.plans.health import health_by_day
-from cadenza.plans.maintenance import apply_removals
-from cadenza.plans.requests import apply_requests
+from cadenza.plans.maintenance import commit_removals
 from cadenza.sources.snapshots import Snapshots
-from cadenza.sources.tables import Tables, conform, fresh_root, read_table, table_path, write_table
+from cadenza.sources.tables import Tables, conform, fresh_root, table_path, write_table
+
+#: Batches after which changes are merged into whole tables.
+COMPACTED = 20
+
+
+def _committed(store: Snapshots, batch_id: int) -> bool:
+    """Whether a batch was committed before a stop, and comes again."""
+    last = store.until()
+    return last is not None and last >= batch_id
 
 
 def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int) -> DataFrame:
@@ -59,37 +59,6 @@ def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int) ->
     return conform(tagged, decl, keep=("__file", "__row"))
 
 
-def _commits(spark: SparkSession, out: str) -> dict[int, str]:
-    """Committed batches and, for each, the attempt folder its results live in.
-
-    A batch replayed after a stop may commit twice; both attempts saw the same
-    rows and state, so either holds the same results and the later one is used.
-    """
-    try:
-        rows = spark.read.parquet(f"{out}/commits").groupBy("batch").agg(F.max("attempt").alias("a")).collect()
-    except AnalysisException:
-        return {}
-    return {int(r["batch"]): r["a"] for r in rows}
-
-
-def _latest(commits: dict[int, str], before: int) -> int | None:
-    done = [b for b in commits if b < before]
-    return max(done) if done else None
-
-
-def _state(spark: SparkSession, out: str, start_root: str, names: list[str],
-           commits: dict[int, str], batch: int | None) -> dict:
-    if batch is None:
-        tables = Tables(spark, start_root)
-        return {n: tables[n] for n in names}
-    return {n: read_table(spark, f"{out}/state/{n}/batch={batch}/attempt={commits[batch]}", n) for n in names}
-
-
-def _outcome_paths(out: str, commits: dict[int, str], upto: int | None) -> list[str]:
-    return [f"{out}/outcomes/batch={b}/attempt={a}" for b, a in sorted(commits.items())
-            if upto is not None and b <= upto]
-
-
 def _first_arrivals(batch_df: DataFrame, applied: DataFrame | None) -> DataFrame:
     """First arrival of each seq in the batch, minus seqs applied by earlier batches."""
     first = batch_df.groupBy("seq").agg(F.min(F.struct("__file", "__row")).alias("__first"))
@@ -97,46 +66,26 @@ def _first_arrivals(batch_df: DataFrame, applied: DataFrame | None) -> DataFrame
         (F.col("__file") == F.col("__first.__file")) & (F.col("__row") == F.col("__first.__row"))
     ).drop("__first").dropDuplicates(["seq"])
     if applied is not None:
-        rows = rows.join(applied, "seq", "left_anti")
+        rows = rows.join(applied.select("seq"), "seq", "left_anti")
     return rows
 
 
-def _commit(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
-    spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string").write.mode("append").parquet(
-        f"{out}/commits")
-
-
 def _run(spark: SparkSession, root: str, log: str, names: list[str], out: str,
-         apply: Callable[[dict, DataFrame], tuple[dict, DataFrame]], files_per_batch: int) -> DataFrame:
+         commit: Callable[[Snapshots, DataFrame, int, str], None], files_per_batch: int) -> DataFrame:
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        s = batch_df.sparkSession
-        attempt = uuid.uuid4().hex
-        commits = _commits(s, out)
-        prev = _latest(commits, batch_id)
-        state = _state(s, out, root, names, commits, prev)
-        paths = _outcome_paths(out, commits, prev)
-        applied = s.read.parquet(*paths).select("seq") if paths else None
-        fresh = _first_arrivals(batch_df, applied)
-        ordered = dense_positions(fresh, ["__file", "__row"], out="arrival")
-        new_state, outcomes = apply(state, ordered)
-        for n in names:
-            write_table(new_state[n], f"{out}/state/{n}/batch={batch_id}/attempt={attempt}", n)
-        outcomes.write.mode("errorifexists").parquet(f"{out}/outcomes/batch={batch_id}/attempt={attempt}")
-        _commit(s, out, batch_id, attempt)
-
-    query = (
-        _stream(spark, root, log, files_per_batch).writeStream
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{out}/_stream")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    commits = _commits(spark, out)
-    paths = _outcome_paths(out, commits, _latest(commits, 2**62))
-    if not paths:
+        store = Snapshots(batch_df.sparkSession, out, root)
+        if _committed(store, batch_id):
+            return
+        fresh = _first_arrivals(batch_df, store.records("outcomes"))
+        commit(store, dense_positions(fresh, ["__file", "__row"], out="arrival"), batch_id, "arrival")
+        if all(not e.whole for e in store.entries()[-COMPACTED:]) and len(store.entries()) >= COMPACTED:
+            store.compact(names)
+
+    _run_available(_stream(spark, root, log, files_per_batch).writeStream.foreachBatch(handle), out)
+    outcomes = Snapshots(spark, out, root).records("outcomes")
+    if outcomes is None:
         raise RuntimeError(f"no batch of {log} has been applied")
-    return spark.read.parquet(*paths)
+    return outcomes
 
 
 def _run_available(writer: DataStreamWriter, out: str) -> None:
@@ -144,12 +93,6 @@ def _run_available(writer: DataStreamWriter, out: str) -> None:
     writer.option("checkpointLocation", f"{out}/_stream").trigger(availableNow=True).start().awaitTermination()
 
 
-def _apply_directory(state: dict, reqs: DataFrame) -> tuple[dict, DataFrame]:
-    applied = apply_requests(state["contacts"], state["phones"], reqs, order="arrival")
-    outcomes = applied.outcomes.select("seq", "op", "status", "client_id", "rows_affected")
-    return {"contacts": applied.contacts, "phones": applied.phones}, outcomes
-
-
 def stream_contact_requests(spark: SparkSession, root: str, out: str | None = None,
                             files_per_batch: int = 1) -> DataFrame:
     """Apply ``contact_requests`` as a stream against ``contacts`` and ``phones`` under ``root``.
@@ -158,23 +101,19 @@ def stream_contact_requests(spark: SparkSession, root: str, out: str | None = No
     are processed.  Calling it again with the same ``out`` resumes the stream.
     """
     out = out or fresh_root(spark, "directory-stream")
-    return _run(spark, root, "contact_requests", ["contacts", "phones"], out, _apply_directory, files_per_batch)
+    found = _run(spark, root, "contact_requests", TABLES, out, commit_requests, files_per_batch)
+    return found.select("seq", "op", "status", "client_id", "rows_affected")
 
 
 def stream_contact_requests_at(spark: SparkSession, root: str) -> DataFrame:
     return stream_contact_requests(spark, root)
 
 
-def _apply_catalogue(state: dict, reqs: DataFrame) -> tuple[dict, DataFrame]:
-    remaining, outcomes = apply_removals(state, reqs, order="arrival")
-    return remaining, outcomes
-
-
 def stream_removals(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Apply the ``removals`` log as a stream against the catalogue under ``root``."""
     out = out or fresh_root(spark, "removals-stream")
     names = [t.name for t in S.CATALOGUE]
-    return _run(spark, root, "removals", names, out, _apply_catalogue, files_per_batch)
+    return _run(spark, root, "removals", names, out, commit_removals, files_per_batch)
 
 
 def stream_removals_at(spark: SparkSession, root: str) -> DataFrame:
@@ -191,8 +130,8 @@ def catalogue_health_over_time(spark: SparkSession, root: str, out: str | None =
     store = Snapshots(spark, out, root)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        if (store.until() if store.until() is not None else -1) >= batch_id:
-            return  # committed before a stop
+        if _committed(store, batch_id):
+            return
         folder = store.folder()
         write_table(batch_df.withColumn("day", utc_day("requested_at")).drop("__file", "__row"), folder, "removals")
         store.commit(folder, batch_id, ["removals"])
@@ -228,21 +167,18 @@ def request_counts_per_hour(spark: SparkSession, root: str, out: str | None = No
         .select(F.col("w.start").alias("window_start"), "op", "requests")
     )
 
+    store = Snapshots(spark, out, root)
+
     def handle(batch_df: DataFrame, batch_id: int) -> None:
-        attempt = uuid.uuid4().hex
-        batch_df.write.mode("errorifexists").parquet(f"{out}/counts/batch={batch_id}/attempt={attempt}")
-        _commit(batch_df.sparkSession, out, batch_id, attempt)
+        if not _committed(store, batch_id):
+            folder = store.folder()
+            write_table(batch_df, folder, "counts")
+            store.commit(folder, batch_id, ["counts"])
 
-    query = (
-        counts.writeStream.outputMode("complete").foreachBatch(handle)
-        .option("checkpointLocation", f"{out}/_stream").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    commits = _commits(spark, out)
-    last = _latest(commits, 2**62)
-    if last is None:
+    _run_available(counts.writeStream.outputMode("complete").foreachBatch(handle), out)
+    if not store.entries():
         raise RuntimeError("no batch of contact_requests has been counted")
-    return spark.read.parquet(f"{out}/counts/batch={last}/attempt={commits[last]}")
+    return spark.read.parquet(table_path(store.entries()[-1].folder, "counts"))
 
 
 def request_counts_per_hour_at(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 
 import catalogue_model as CM
 from cadenza import schema as S
-from cadenza.sources.tables import fresh_root
+from cadenza.plans.maintenance import apply_removal_log, apply_removals
+from cadenza.sources.snapshots import Snapshots
+from cadenza.sources.tables import Tables, fresh_root
 from cadenza.streaming import logs as L
 from data import data_dir
 from directory_model import simulate
@@ -91,3 +93,46 @@ def test_request_counts_per_hour(spark, scale):
         FROM contact_requests GROUP BY ALL""")
     got = rows_of(L.request_counts_per_hour(spark, root))
     assert same_bag(got, want)
+
+
+@pytest.mark.parametrize("run, log", [(L.stream_contact_requests, "contact_requests"), (L.stream_removals, "removals")])
+def test_stop_between_the_commit_and_the_end_of_a_batch(spark, scratch, monkeypatch, run, log):
+    """The batch comes again and is not applied twice; changes merged after every batch leave the same tables."""
+    root, out = data_dir("sf0.001"), f"{scratch}/stream"
+    names = [t.name for t in (S.DIRECTORY if log == "contact_requests" else S.CATALOGUE)]
+    commit = Snapshots.commit
+
+    def commit_and_stop(*args, **more):
+        commit(*args, **more)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(Snapshots, "commit", commit_and_stop)
+        with pytest.raises(Exception, match="stopped"):
+            run(spark, root, out)
+    again = run(spark, root, out)
+    monkeypatch.setattr(L, "COMPACTED", 1)
+    whole = run(spark, root, f"{scratch}/whole")
+    assert same_bag(rows_of(again), rows_of(whole)) and again.count() == again.select("seq").distinct().count()
+    stores = [Snapshots(spark, o, root) for o in (out, f"{scratch}/whole")]
+    assert [[e.whole for e in s.entries()] for s in stores] == [[False], [False, True]]
+    for name in names:
+        assert same_bag(*(rows_of(s[name]) for s in stores))
+
+
+def test_removal_log_resumes(spark, scratch, monkeypatch):
+    root, out = data_dir("odd"), f"{scratch}/removals"
+    remaining, outcomes = apply_removals(Tables(spark, root), Tables(spark, root)["removals"])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("commit", "compact"):
+        with monkeypatch.context() as m:
+            m.setattr(Snapshots, step, stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                apply_removal_log(spark, root, out)
+    for _ in range(2):
+        assert same_bag(rows_of(apply_removal_log(spark, root, out)), rows_of(outcomes))
+    for name, df in remaining.items():
+        assert same_bag(rows_of(Snapshots(spark, out, root)[name]), rows_of(df))
