@@ -19,7 +19,8 @@ with joins, windows and aggregates instead:
   order; the guess is replaced by the answers and the loop repeats until it
   stops changing.  Each request's answer depends only on earlier requests,
   so after k rounds the first k candidates are settled and the fixed point is
-  exactly the sequential result; in practice a few rounds suffice.
+  exactly the sequential result.  A few rounds settle nearly everything.  What is still open then belongs to long chains
+  of requests that wait for each other; these are told apart as connected components and each is decided in order by one task.
 
 The per-key scans (per email, client, or client and number) are bucketed by
 time (``cadenza.operators.scans``), so one email or client holding a large
@@ -33,18 +34,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza import schema as S
 from cadenza.functions.text import length_without_trailing_spaces, supplied
+from cadenza.operators.components import connected_components
 from cadenza.operators.scans import last_before, next_after, running_sum
 from cadenza.plans.directory import distinct_requests
-from cadenza.sources.tables import Tables, checkpoint_root
+from cadenza.sources.tables import Tables, checkpoint_root, written_down
 
 FAR_PAST = -(2**62)
 FAR_FUTURE = 2**62
 
+#: Rounds before chains are settled on their own, and rows of a chain that one task takes at most.
+ROUNDS, REPLAYED = 4, 200_000
+
 NAME_LIMIT = dict(S.CONTACTS.limits)["first_name"]
 EMAIL_LIMIT = dict(S.CONTACTS.limits)["email"]
 PHONE_LIMIT = dict(S.PHONES.limits)["phone_number"]
@@ -128,7 +134,78 @@ def _holders_sweep(intervals: DataFrame, queries: DataFrame) -> DataFrame:
     return swept.where(F.col("typ") == 0).select("seq", "holders")
 
 
-def _resolve_emails(cands: DataFrame, cstate: DataFrame) -> tuple[DataFrame, int]:
+def _components(cands: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Name the group of each candidate and of each stored client that they may meet.
+
+    Candidates can only touch each other through a client or an email, so groups are settled independently.
+    """
+    def node(col: str) -> Column:
+        return F.xxhash64(F.lit(col), F.col(col))
+
+    links = cands.where(F.col("client_id").isNotNull()).select("client_id", "email").unionByName(stored.select("client_id", "email"))
+    links = links.where(F.col("email").isNotNull())
+    groups = connected_components(links.select(node("client_id").alias("a"), node("email").alias("b"))).checkpoint()
+
+    def named(df: DataFrame, by: Column) -> DataFrame:
+        return df.withColumn("id", by).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("id")
+
+    return named(cands, node("email")), named(stored, node("client_id"))
+
+
+def _replay(rows: pa.Table) -> pa.Table:
+    """Decide the candidates of one group one after the other."""
+    own: dict[int, str | None] = {}
+    held: dict[str, set] = {}
+    gone, asks = [], []
+    for r in rows.to_pylist():
+        if r["seq"] is not None:
+            asks.append(r)
+            continue
+        own[r["client_id"]] = r["email"]
+        held.setdefault(r["email"], set()).add(r["client_id"])
+        if r["ord"] is not None:
+            gone.append((r["ord"], r["client_id"]))
+    gone.sort(reverse=True)
+    answers = []
+    for r in sorted(asks, key=lambda r: r["ord"]):
+        while gone and gone[-1][0] < r["ord"]:
+            client = gone.pop()[1]
+            held[own[client]].discard(client)
+        client = r["client_id"] if r["op"] == "change" else ("new", r["ord"])
+        others = held.setdefault(r["email"], set()) - {client}
+        if not others:
+            if client in own:
+                held[own[client]].discard(client)
+            own[client] = r["email"]
+            held[r["email"]].add(client)
+        answers.append((r["seq"], not others))
+    return pa.table([pa.array([a[k] for a in answers], t) for k, t in ((0, pa.int64()), (1, pa.bool_()))], names=["seq", "ok"])
+
+
+def _settle_chains(cands: DataFrame, cstate: DataFrame, ok: DataFrame, changed: DataFrame) -> tuple[DataFrame, int]:
+    """Settle what several rounds have left open: long chains of requests that depend on each other.
+
+    Groups without a change in the last round are settled.  Of the others, each is decided in order by one task,
+    unless it has more than ``REPLAYED`` rows; those go through further rounds.
+    """
+    emails, clients = cands.select("email").distinct(), cands.select("client_id").distinct()
+    holders = cstate.select("client_id", F.col("email0").alias("email"), F.col("del_ord").alias("ord"))
+    stored = holders.join(emails, "email", "left_semi").unionByName(holders.join(clients, "client_id", "left_semi")).distinct()
+    cands, stored = _components(cands, stored)
+    cands = cands.checkpoint()
+    open_groups = cands.join(changed, "seq", "left_semi").select("component").distinct()
+    asks = cands.join(open_groups, "component", "left_semi")
+    rows = asks.unionByName(stored.withColumns({"seq": F.lit(None).cast("bigint"), "op": F.lit(None).cast("string")}))
+    sizes = rows.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.count("seq").alias("asks")).where("asks > 0").checkpoint()
+    small = rows.join(sizes.where(F.col("n") <= REPLAYED), "component", "left_semi")
+    replayed = small.groupBy("component").applyInArrow(_replay, "seq long, ok boolean").checkpoint()
+    large = asks.join(sizes.where(F.col("n") > REPLAYED), "component", "left_semi").drop("component")
+    more, rounds = _resolve_emails(large, cstate, chains=False)
+    decided = replayed.unionByName(more)
+    return ok.join(decided.select("seq"), "seq", "left_anti").unionByName(decided).checkpoint(), rounds
+
+
+def _resolve_emails(cands: DataFrame, cstate: DataFrame, chains: bool = True) -> tuple[DataFrame, int]:
     """Accept or refuse every email-bearing add and change (see module notes)."""
     emails = cands.select("email").distinct()
     # Stored holders of the emails in question; the rest of the directory cannot clash.
@@ -190,13 +267,15 @@ def _resolve_emails(cands: DataFrame, cstate: DataFrame) -> tuple[DataFrame, int
                 F.coalesce(F.col("holders"), F.lit(0))
                 - F.when(F.col("own_email") == F.col("email"), 1).otherwise(0) <= 0
             ).alias("ok"))
-            .checkpoint(eager=True)
         )
-        changed = answer.join(ok.withColumnRenamed("ok", "was"), "seq").where(
-            F.col("ok") != F.col("was")).limit(1).count()
+        answer = written_down(answer, "emails")
+        changed = answer.join(ok.withColumnRenamed("ok", "was"), "seq").where(F.col("ok") != F.col("was")).select("seq")
         ok = answer
-        if changed == 0:
+        if changed.isEmpty():
             return ok, rounds
+        if chains and rounds == ROUNDS:
+            ok, more = _settle_chains(cands, cstate, ok, changed)
+            return ok, rounds + more
 
 
 def apply_requests(

@@ -105,6 +105,17 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def written_down(df: DataFrame, label: str = "step") -> DataFrame:
+    """The same rows, written to the shared folder and read again.
+
+    Unlike after a checkpoint, Spark then knows their real size.  Loops need that: its estimates
+    multiply with every join, and after some twenty rounds the numbers alone fill the driver's memory.
+    """
+    path = fresh_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 MANIFEST = "_manifest"
 
 

@@ -106,3 +106,26 @@ def test_later_runs_cannot_hit_new_clients_by_chance(spark):
     assert statuses(first, second) == statuses(whole) == [(1, "ok"), (2, "not_found"), (3, "ok")]
     ids = [r["client_id"] for r in second.contacts.collect()]
     assert len(ids) == len(set(ids)) == 3
+
+
+@pytest.mark.parametrize("replayed", [10**6, 5])
+def test_long_chains_settle_in_few_rounds(spark, monkeypatch, replayed):
+    """Each client takes the email that the one before has just given up.  All clients are made up for the test."""
+    n = 1000 if replayed > 5 else 8
+    monkeypatch.setattr(Q, "REPLAYED", replayed)
+    contacts = [(i, "A", "A", f"{i}@t") for i in range(1, n + 1)] + [(n + 1, "B", "B", "5@t"), (n + 2, "B", "B", None)]
+    changes = [(i, i, f"{i - 1}@t" if i > 1 else "free@t") for i in range(1, n + 1)] + [(n + 1, 3, "7@t"), (n + 2, n + 2, "9@t"), (n + 3, 4, "4@t")]
+    reqs = [{"seq": s, "op": "change", "client_id": c, "first_name": None, "last_name": None, "email": e, "phone_number": None, "phones": None}
+            for s, c, e in changes]
+    reqs.insert(7, {**reqs[0], "seq": n + 9, "op": "delete", "client_id": n + 1, "email": None})
+    reqs += [{**reqs[0], "seq": n + 10 + i, "op": "add", "client_id": None, "first_name": "C", "last_name": "C", "email": e}
+             for i, e in enumerate(["free@t", f"{n}@t", f"{n}@t", ""])]
+    reqs.sort(key=lambda r: r["seq"])
+    schema = "seq long, op string, client_id long, first_name string, last_name string, email string, phone_number string, phones array<string>"
+    applied = Q.apply_requests(
+        spark.createDataFrame(contacts, "client_id long, first_name string, last_name string, email string"),
+        spark.createDataFrame([], "phone_id long, client_id long, phone_number string"), spark.createDataFrame(reqs, schema))
+    want, want_contacts, _ = simulate(contacts, [], reqs)
+    assert {r[0]: r for r in rows_of(applied.outcomes.drop("ord"))} == want
+    assert same_bag(rows_of(applied.contacts), want_contacts)
+    assert applied.rounds <= (4 if replayed > 5 else 20)
