@@ -7,15 +7,16 @@ Comparing all fingerprints would take the square of their number.  The bits are
 therefore seen as segments on a ring, one more than the bits that may differ.
 Going round the ring from some segment, the differences summed up
 so far then stay within their share of the whole distance at every step: none in the first segment,
-at most one in the first two, and so on.  Only fingerprints that share a segment
-and half of the next one are brought together, those that break the chain are
-dropped, and the rest are compared in full.  Where very many fingerprints share
-these bits, they are linked through the values that differ from them in one bit
-instead, of which each has only 65 (so each group stays small), which finds the same links.
+at most one in the first two, and so on.  So fingerprints are brought together in groups that share a segment
+and half of the next one.  Where many do, as copies with small changes do, the bits that they don't share form a
+smaller ring, and the group is divided by its segments in the same way, as often as needed.  In the groups
+that are left, pairs that break the chain are dropped and the rest are compared in full.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -29,8 +30,8 @@ BITS = 64
 #: Words in a shingle, and bits that linked fingerprints may differ in.
 SHINGLE, DISTANCE = 3, 2
 SEED = 42
-#: Fingerprints sharing a segment and a half up to which all of them are compared.
-MOST_COMPARED = 32
+#: Fingerprints in a group that is not divided any more.
+GROUP = 32
 
 
 def fingerprint(text: str, size: int = SHINGLE) -> int:
@@ -62,49 +63,56 @@ def _bits(value: str | Column, start: int, size: int) -> Column:
     return F.shiftrightunsigned(value, start).bitwiseAND(F.lit((1 << size) - 1))
 
 
-def links(values: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """Links ``a, b`` that join all fingerprints within the distance of each other into the same components.
+def _ring(bits: int, distance: int) -> list[tuple[int, int]]:
+    """Start and size of each segment."""
+    bounds = [bits * i // (distance + 1) for i in range(distance + 2)]
+    return [(a, b - a) for a, b in zip(bounds, bounds[1:])]
 
-    ``values`` has one column of different fingerprints, without null.
-    """
-    if not 0 < distance <= 2:
-        raise ValueError("the distance must be 1 or 2 bits")
-    values = values.toDF("f")
-    n = distance + 1
-    bounds = [BITS * i // n for i in range(n + 1)]
-    ring = [(bounds[i], bounds[i + 1] - bounds[i]) for i in range(n)]
-    keys = []
+
+def _divided(groups: DataFrame, bits: int, distance: int) -> tuple[DataFrame, int]:
+    """Divide groups by the lowest ``bits`` of ``rest``; returns them with the bits that their members don't share yet, and how many these are."""
+    ring, ways, most = _ring(bits, distance), [], 0
     for i, (start, size) in enumerate(ring):
-        after, length = ring[(i + 1) % n]
+        after, length = ring[(i + 1) % len(ring)]
         half = length // 2
-        for k, part in enumerate((_bits("f", after, half), _bits("f", after + half, length - half))):
-            keys.append(F.struct(F.lit(2 * i + k).alias("way"), _bits("f", start, size).alias("segment"), part.alias("half")))
-    keyed = values.select("f", F.explode(F.array(*keys)).alias("key")).select("f", "key.*")
-    key = ["way", "segment", "half"]
-    shared = keyed.groupBy(key).count().where("count > 1")
-    keyed = keyed.join(shared, key)
-
-    near = keyed.where(F.col("count") <= MOST_COMPARED).drop("count")
-    pairs = near.withColumnRenamed("f", "a").join(near.withColumnRenamed("f", "b"), key).where("a < b")
-    differ = F.col("a").bitwiseXOR(F.col("b"))
-    so_far, chains = [], []
-    for i in range(n):
-        steps = [F.bit_count(_bits(differ, *ring[(i + k) % n])) for k in range(n)]
-        so_far = [sum(steps[1 : k + 1], steps[0]) <= distance * (k + 1) // n for k in range(n)]
-        chain = so_far[0]
-        for step in so_far[1:]:
-            chain = chain & step
-        chains.append(F.when(F.floor(F.col("way") / 2) == i, chain))
-    pairs = pairs.where(F.coalesce(*chains)).where(F.bit_count(differ) <= distance).select("a", "b")
-
-    crowded = keyed.where(F.col("count") > MOST_COMPARED).select("f").distinct()
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(1 << i if i < BITS - 1 else -(1 << i)).cast("long") for i in range(BITS)))
-    around = crowded.select("f", F.explode(flips).alias("flip")).withColumn("middle", F.col("f").bitwiseXOR(F.col("flip")))
-    groups = around.groupBy("middle").agg(F.collect_list("f").alias("all"), F.max(F.col("flip") == 0).alias("own")).where(F.size("all") > 1)
-    if distance == 1:  # two values that differ from a third in one bit are linked only if that one is there
-        groups = groups.where("own")
-    through = groups.select(F.array_min("all").alias("a"), F.explode("all").alias("b")).where("a < b").distinct()
-    return pairs.union(through)
+        for begin, width in ((after, half), (after + half, length - half)):
+            left, at = F.lit(0).cast("long"), 0
+            taken = sorted([(start, size), (begin, width)])
+            for a, b in zip([0, *(x + n for x, n in taken)], [*(x for x, _ in taken), bits]):
+                if b > a:
+                    left = left.bitwiseOR(F.shiftleft(_bits("rest", a, b - a), at))
+                    at += b - a
+            most = max(most, at)
+            shared = F.xxhash64("group", F.lit(len(ways)), _bits("rest", start, size), _bits("rest", begin, width))
+            ways.append(F.struct(shared.alias("group"), left.alias("rest"), F.coalesce("turn", F.lit(i)).alias("turn")))
+    return groups.select("f", F.explode(F.array(*ways)).alias("way")).select("f", "way.*"), most
+
+
+def links(values: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """All pairs ``a, b`` of fingerprints within the distance of each other, ``a`` the smaller one.
+
+    ``values`` has one column of different fingerprints, without null.  Pairs may repeat.
+    """
+    if not 0 < distance < 8:
+        raise ValueError("the distance must be between 1 and 7 bits")
+    ring, differ = _ring(BITS, distance), F.col("a").bitwiseXOR(F.col("b"))
+    chains = []
+    for i in range(len(ring)):
+        steps = [F.bit_count(_bits(differ, *ring[(i + k) % len(ring)])) for k in range(len(ring))]
+        so_far = [sum(steps[1 : k + 1], steps[0]) <= distance * (k + 1) // len(ring) for k in range(len(ring))]
+        chains.append(F.when(F.col("turn") == i, reduce(lambda a, b: a & b, so_far)))
+    left, bits, found = values.toDF("f").select("f", F.lit(0).cast("long").alias("group"), F.col("f").alias("rest"), F.lit(None).cast("int").alias("turn")), BITS, []
+    while True:
+        groups, bits = _divided(left, bits, distance)
+        sizes = groups.groupBy("group").count().where("count > 1")
+        groups = groups.join(sizes, "group").checkpoint()
+        last = bits <= 2 * len(ring)  # segments of a single bit; a group has 2 ** bits members at most
+        near = groups if last else groups.where(F.col("count") <= GROUP)
+        pairs = near.select("group", "turn", F.col("f").alias("a")).join(near.select("group", F.col("f").alias("b")), "group").where("a < b")
+        found.append(pairs.where(F.coalesce(*chains)).where(F.bit_count(differ) <= distance).select("a", "b"))
+        left = groups.where(F.col("count") > GROUP).drop("count")
+        if last or left.isEmpty():
+            return reduce(DataFrame.union, found)
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:

@@ -88,11 +88,12 @@ def test_repeated_words(spark):
     assert sorted(rows_of(repeated_words.remove_repeats(spark.createDataFrame(rows, DOCS)))) == sorted(want)
 
 
-@pytest.mark.parametrize("distance", [1, 2])
-def test_links_join_what_brute_force_joins(spark, distance):
+@pytest.mark.parametrize("distance, group", [(1, 32), (2, 32), (2, 1), (4, 3)])
+def test_links_join_what_brute_force_joins(spark, monkeypatch, distance, group):
+    monkeypatch.setattr(near_duplicates, "GROUP", group)
     random.seed(distance)
     middle, values = random.getrandbits(64), set()
-    for _ in range(250):  # a dense group, so that some of it is too crowded to compare
+    for _ in range(250):  # a dense group, so that some groups are divided
         value = middle
         for _ in range(random.randint(0, 4)):
             value ^= 1 << random.randrange(64)
