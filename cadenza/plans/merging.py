@@ -10,9 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.text import collapse_white_space, lower_chars, strip_white_space
+from cadenza import schema as S
+from cadenza.functions.text import collapse_white_space, length_without_trailing_spaces, lower_chars, strip_white_space
 from cadenza.operators.merging import merge, survivors
-from cadenza.sources.tables import Tables, fresh_root, read_table, write_tables
+from cadenza.sources.tables import Tables, fresh_root, read_table, table_path, write_tables, written_down
 
 Db = Mapping[str, DataFrame]
 
@@ -64,6 +65,52 @@ def client_merge_plan_at(spark: SparkSession, root: str) -> DataFrame:
     return client_merge_plan(spark, root)
 
 
+def delivery_fates(delivered: DataFrame, tracks: DataFrame, albums: DataFrame) -> DataFrame:
+    """What happens to each delivered track when it is merged into the catalogue: ``status`` and ``held_as``, the id it ends up under.
+
+    A track is recognised by its album and its title, but for white space and case.  The first rule that fits decides: ``not_null``,
+    ``too_long``, ``foreign_key`` (no such album), ``known``, ``primary_key`` (another track has the id), ``repeated`` (the delivery holds it under a lower
+    id) and ``added``.
+    """
+    key = lower_chars(collapse_white_space("title")).alias("__key")
+    title = ["album_id", "__key"]
+    held = tracks.select("album_id", key, "track_id").where("__key <> ''").groupBy(*title).agg(F.min("track_id").alias("__held"))
+    rows = delivered.dropDuplicates(["track_id"]).select(*S.TRACKS.column_names, key)
+    rows = (
+        rows.join(albums.select("album_id", F.lit(True).alias("__album")).distinct(), "album_id", "left").join(held, title, "left")
+        .join(tracks.select("track_id", F.lit(True).alias("__taken")).distinct(), "track_id", "left")
+    )
+    rows = rows.withColumn(
+        "status",
+        F.when(F.col("title").isNull() | F.col("album_id").isNull(), "not_null")
+        .when(length_without_trailing_spaces("title") > dict(S.TRACKS.limits)["title"], "too_long")
+        .when(F.col("__album").isNull(), "foreign_key").when(F.col("__held").isNotNull(), "known").when(F.col("__taken"), "primary_key"))
+    new = rows.where("status is null and __key <> ''").groupBy(*title).agg(F.min("track_id").alias("__first"))
+    added = F.coalesce("__first", "track_id")
+    status = F.coalesce("status", F.when(added < F.col("track_id"), "repeated").otherwise("added"))
+    return rows.join(new, title, "left").select(
+        *S.TRACKS.column_names, status.alias("status"),
+        F.when(F.col("status") == "known", F.col("__held")).when(F.col("status").isNull(), added).alias("held_as"))
+
+
+def merge_track_delivery(spark: SparkSession, root: str, delivery: str = "archive_tracks", out: str | None = None) -> DataFrame:
+    """Merge a delivery of tracks into the catalogue: write the tracks as stored with the added ones, and the rejected rows apart.
+
+    Merging the same delivery into the result again adds nothing.  Returns the fate of each delivered id.
+    """
+    db, out = Tables(spark, root), out or fresh_root(spark, "merged-tracks")
+    delivered = spark.read.schema(S.TRACKS.struct).parquet(table_path(root, delivery))
+    fates = written_down(delivery_fates(delivered, db["tracks"], db["albums"]), "fates")
+    added = fates.where("status = 'added'").select(*S.TRACKS.column_names)
+    rejected = fates.where(F.col("status").isin("not_null", "too_long", "foreign_key", "primary_key")).drop("held_as")
+    write_tables({"tracks": db["tracks"].unionByName(added), "quarantine": rejected}, out)
+    return fates.select("track_id", "status", "held_as")
+
+
+def merge_track_delivery_at(spark: SparkSession, root: str) -> DataFrame:
+    return merge_track_delivery(spark, root)
+
+
 def album_documents(db: Db) -> DataFrame:
     """One document per distinct albums row, with its artists and its tracks as lists, ordered by id.
 

@@ -69,3 +69,41 @@ def test_album_documents(spark, scale):
     ]
     assert any(not w[3] for w in want) and any(not w[4] for w in want)
     assert same_bag(rows_of(M.album_documents_at(spark, root)), want)
+
+
+def fates(delivered, tracks, albums):
+    held, taken, new, found = {}, {t[0] for t in tracks}, {}, []
+    for i, title, _, album in tracks:
+        if title is not None and key_of(title):
+            held[album, key_of(title)] = min(i, held.get((album, key_of(title)), i))
+    for i, title, _, album in sorted({t[0]: t for t in delivered}.values(), key=lambda t: t[0]):
+        key = (album, key_of(title or ""))
+        if title is None or album is None:
+            found.append((i, "not_null", None))
+        elif len(title.rstrip(" ")) > 255:
+            found.append((i, "too_long", None))
+        elif album not in albums:
+            found.append((i, "foreign_key", None))
+        elif key[1] and key in held:
+            found.append((i, "known", held[key]))
+        elif i in taken:
+            found.append((i, "primary_key", None))
+        elif key[1] and key in new:
+            found.append((i, "repeated", new[key]))
+        else:
+            new[key] = i
+            found.append((i, "added", i))
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_track_delivery(spark, scratch, scale):
+    root = data_dir(scale)
+    tracks, albums = rows(root, "tracks"), {a[0] for a in rows(root, "albums")}
+    want = fates(rows(root, "archive_tracks"), tracks, albums)
+    assert same_bag(rows_of(M.merge_track_delivery(spark, root, out=f"{scratch}/new")), want)
+    added = {i for i, status, _ in want if status == "added"}
+    new = Tables(spark, f"{scratch}/new")["tracks"]
+    assert new.count() == len(tracks) + len(added) and added
+    again = M.delivery_fates(spark.read.parquet(f"{root}/archive_tracks.parquet"), new, Tables(spark, root)["albums"])
+    assert again.where("status in ('added', 'repeated')").isEmpty()
