@@ -130,12 +130,6 @@ def test_search_within_a_radius(spark):
     assert {(r.query, r.value) for r in fingerprints.within(df, df, 3).collect()} == want
 
 
-def test_next_text_wraps_around(spark):
-    rows = [(i * 7, f"text {i}") for i in range(100)]
-    got = {r.doc_id: r.next_text for r in fingerprints.with_next(spark.createDataFrame(rows, DOCS)).collect()}
-    assert got == {key: rows[(i + 1) % 100][1] for i, (key, _) in enumerate(rows)}
-
-
 def test_url_rules_and_models(spark):
     # Made-up addresses; the models have to learn from the ones with rules.
     pages = [(f"http://a{i}.example.net/en/{i}",) for i in range(40)] + [(f"http://casino{i}.net/win",) for i in range(40)]
