@@ -100,7 +100,8 @@ def judge_urls(df: DataFrame, url: str = "url", rules: tuple[tuple[str, str, str
         return F.sum(F.col("score") * weight) / F.sum(weight)
 
     threshold = scores.agg(((middle("allow") + middle("block")) / 2).alias("t")).scalar()
-    judged = scores.select("host", "path", "score", F.when(F.col("score") < threshold, "block").otherwise("allow").alias("__read"))
+    read = F.when((F.col("score") < threshold) & (F.concat("host", "path") != ""), "block").otherwise("allow")
+    judged = scores.select("host", "path", "score", read.alias("__read"))
     result = parted.join(judged, ["host", "path"], "left")
     kept = [c for c in parted.columns if c not in ("host", "path", "__rule")]
     return result.select(

@@ -138,7 +138,7 @@ def test_url_rules_and_models(spark):
     assert got["HTTP://X.Example.COM/de/1?q"] == ("x.example.com", "/de/1", "example.com/de/", "block")
     assert got["http://a1.example.net/en/1"][2:] == ("example.net/en/", "allow")
     assert (got["http://casino9.info/win"][3], got["http://a9.example.info/en/9"][3]) == ("block", "allow")
-    assert got[None][:3] == got["no address"][:3] == ("", "", None)
+    assert got[None] == got["no address"] == ("", "", None, "allow")
 
 
 def test_empty_tables_pass_every_stage(spark, tmp_path):

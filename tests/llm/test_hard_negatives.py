@@ -1,7 +1,6 @@
 """Hard negatives against a plain search through all rows."""
 
 import math
-from collections import defaultdict
 
 import numpy as np
 import pytest
