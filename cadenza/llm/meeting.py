@@ -25,12 +25,13 @@ MESSAGE = "point int, part int, data binary"
 class Parts:
     """The documents of a table, by parts, for several exchanges.
 
-    ``key`` may be null or repeat; a null text counts as empty.  Other columns can be taken along.
+    ``key`` may be null or repeat; a null text counts as empty.  Other columns can be taken along.  There are as many parts as shuffle
+    partitions, or ``least``, unless the texts need more.
     """
 
-    def __init__(self, docs: DataFrame, key: str, text: str, *more: str):
+    def __init__(self, docs: DataFrame, key: str, text: str, *more: str, least: int | None = None):
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-        self.count = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1)
+        self.count = max(least or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES + 1)
         part = F.pmod(F.xxhash64(key, text), F.lit(self.count)).cast("int").alias("part")
         self.docs = docs.select(
             part, F.col(key).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"),

@@ -350,7 +350,7 @@ def keep_one_copy(df: DataFrame, key: str = "doc_id", text: str = "text", length
     passages = pieces.where(F.size("__pieces") > 1).select("__row", F.posexplode("__pieces").alias("at", "passage")).where("at % 2 = 1")
     passages.withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{out}/passages")
     passages = spark.read.parquet(f"{out}/passages")
-    new = repeated_words.remove_repeats(passages, "number", "passage", WINDOW)
+    new = repeated_words.remove_repeats(passages, "number", "passage", WINDOW, least=1)
     equal = passages.groupBy(F.xxhash64("passage").alias("h"), "passage").agg(F.min("number").alias("number")).select("number", F.lit(True).alias("first"))
     back = F.when((F.col("n_words") < WINDOW) & F.col("first").isNull(), "").when(F.col("n_removed") == 0, F.col("passage")).otherwise(F.col("kept"))
     back = passages.join(new, "number").join(equal, "number", "left").groupBy("__row").agg(

@@ -115,17 +115,17 @@ def _batches(table: pa.Table, window: int):
         yield Batch(keys[a:b], texts[a:b], window)
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, least: int | None = None) -> DataFrame:
     """Return ``key, n_words, n_removed, kept`` for every row; ``kept`` holds the other words, joined by single spaces.
 
     ``window`` is at least 1.  Rows with the same key count as one document, and a null key as the last of all.  A
-    null text has no words.  Windows are compared by 64-bit hashes.
+    null text has no words.  Windows are compared by 64-bit hashes.  ``least`` lowers the number of parts for a small table.
     """
-    return _remove(df, key, text, window, "kept string", bytes.decode)
+    return _remove(df, key, text, window, "kept string", bytes.decode, least)
 
 
-def _remove(df: DataFrame, key: str, text: str, window: int, field: str, shown) -> DataFrame:
-    parts = Parts(df, key, text)
+def _remove(df: DataFrame, key: str, text: str, window: int, field: str, shown, least: int | None = None) -> DataFrame:
+    parts = Parts(df, key, text, least=least)
     points = parts.count * 2
 
     def name(docs: pa.Table):
