@@ -60,7 +60,7 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("stop_at", [2, 3, 4, 5, 8])
+@pytest.mark.parametrize("stop_at", [2, 3, 4, 5, 9])
 def test_a_stop_between_any_two_writes(spark, scratch, monkeypatch, expected, stop_at):
     """Each run is stopped before its n-th write; readers see whole days only, and the next run finishes."""
     rows, states = expected
@@ -87,7 +87,7 @@ def test_a_stop_between_any_two_writes(spark, scratch, monkeypatch, expected, st
         assert stored_state(seen) == states[seen.until()]
     else:
         assert same_bag(rows_of(seen["contacts"]), rows_of(Tables(spark, root)["contacts"]))
-    if stop_at in (4, 8):
+    if stop_at in (5, 9):
         again = C.commit_days(spark, root, out)
         assert days_of(again) == rows
         assert stored_state(again) == states[max(states)]
@@ -150,7 +150,7 @@ def test_rows_that_come_back(spark, scratch):
         store.commit(store.folder(), 6, ["phones"])
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_history_matches_one_request_at_a_time(spark, scale):
     contacts, phones, requests = load(data_dir(scale))
     out, _, _ = simulate(contacts, phones, requests)

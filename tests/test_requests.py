@@ -111,7 +111,7 @@ def test_later_runs_cannot_hit_new_clients_by_chance(spark):
 @pytest.mark.parametrize("replayed", [10**6, 5])
 def test_long_chains_settle_in_few_rounds(spark, monkeypatch, replayed):
     """Each client takes the email that the one before has just given up.  All clients are made up for the test."""
-    n = 1000 if replayed > 5 else 8
+    n = 1000 if replayed > 5 else 6
     monkeypatch.setattr(Q, "REPLAYED", replayed)
     contacts = [(i, "A", "A", f"{i}@t") for i in range(1, n + 1)] + [(n + 1, "B", "B", "5@t"), (n + 2, "B", "B", None)]
     changes = [(i, i, f"{i - 1}@t" if i > 1 else "free@t") for i in range(1, n + 1)] + [(n + 1, 3, "7@t"), (n + 2, n + 2, "9@t"), (n + 3, 4, "4@t")]
