@@ -42,18 +42,21 @@ def _committed(store: Snapshots, batch_id: int) -> bool:
     return last is not None and last >= batch_id
 
 
-def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int) -> DataFrame:
-    """The log as a file stream; the table may be one file or a folder of files."""
+def _stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None) -> DataFrame:
+    """The log as a file stream; the table may be one file or a folder of files.
+
+    A batch takes all files that wait, or ``files_per_batch`` of them.  Every batch has a cost of its own, however
+    little it brings, so a log of many files would otherwise take as many times as long.
+    """
     decl = S.table(name)
     path = table_path(root, name)
     # A glob path (here matching just the table's own name) lets the file
     # source take either a single file or a folder that new files land in.
     pattern = path[:-1] + "[" + path[-1] + "]"
-    raw = (
-        spark.readStream.schema(decl.struct)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(pattern)
-    )
+    reader = spark.readStream.schema(decl.struct)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.parquet(pattern)
     tagged = raw.select("*", F.col("_metadata.file_path").alias("__file"),
                         F.col("_metadata.row_index").alias("__row"))
     return conform(tagged, decl, keep=("__file", "__row"))
@@ -71,7 +74,7 @@ def _first_arrivals(batch_df: DataFrame, applied: DataFrame | None) -> DataFrame
 
 
 def _run(spark: SparkSession, root: str, log: str, names: list[str], out: str,
-         commit: Callable[[Snapshots, DataFrame, int, str], None], files_per_batch: int) -> DataFrame:
+         commit: Callable[[Snapshots, DataFrame, int, str], None], files_per_batch: int | None) -> DataFrame:
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         store = Snapshots(batch_df.sparkSession, out, root)
         if _committed(store, batch_id):
@@ -94,7 +97,7 @@ def _run_available(writer: DataStreamWriter, out: str) -> None:
 
 
 def stream_contact_requests(spark: SparkSession, root: str, out: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = 1) -> DataFrame:
     """Apply ``contact_requests`` as a stream against ``contacts`` and ``phones`` under ``root``.
 
     Returns the outcome of every applied request once all available files
@@ -109,7 +112,7 @@ def stream_contact_requests_at(spark: SparkSession, root: str) -> DataFrame:
     return stream_contact_requests(spark, root)
 
 
-def stream_removals(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_removals(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Apply the ``removals`` log as a stream against the catalogue under ``root``."""
     out = out or fresh_root(spark, "removals-stream")
     names = [t.name for t in S.CATALOGUE]
@@ -120,7 +123,7 @@ def stream_removals_at(spark: SparkSession, root: str) -> DataFrame:
     return stream_removals(spark, root)
 
 
-def catalogue_health_over_time(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def catalogue_health_over_time(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Violating rows of each catalogue constraint after each date's removals, with the ``removals`` log read as a stream.
 
     Every batch commits the removals it has read, once, and the counts follow from all of them, so neither late rows nor
@@ -149,7 +152,7 @@ def catalogue_health_over_time_at(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_counts_per_hour(spark: SparkSession, root: str, out: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Requests per operation in hourly UTC windows of ``requested_at``, each seq once.
 
     Redelivered copies are dropped by streaming deduplication on ``seq``.  No

@@ -136,3 +136,14 @@ def test_removal_log_resumes(spark, scratch, monkeypatch):
         assert same_bag(rows_of(apply_removal_log(spark, root, out)), rows_of(outcomes))
     for name, df in remaining.items():
         assert same_bag(rows_of(Snapshots(spark, out, root)[name]), rows_of(df))
+
+
+@pytest.mark.parametrize("run, log", [
+    (L.request_counts_per_hour, "contact_requests")])
+def test_all_waiting_files_form_one_batch(spark, scratch, run, log):
+    table, step, files = split_log(data_dir("sf0.001"), f"{scratch}/tables", log, 3)
+    for i, f in enumerate(files):
+        pq.write_table(table.slice(i * step, step), f)
+    out = f"{scratch}/stream"
+    run(spark, f"{scratch}/tables", out)
+    assert len(Snapshots(spark, out, f"{scratch}/tables").entries()) == 1
