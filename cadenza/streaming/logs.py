@@ -112,7 +112,7 @@ def stream_contact_requests_at(spark: SparkSession, root: str) -> DataFrame:
     return stream_contact_requests(spark, root)
 
 
-def stream_removals(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def stream_removals(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply the ``removals`` log as a stream against the catalogue under ``root``."""
     out = out or fresh_root(spark, "removals-stream")
     names = [t.name for t in S.CATALOGUE]
@@ -123,7 +123,7 @@ def stream_removals_at(spark: SparkSession, root: str) -> DataFrame:
     return stream_removals(spark, root)
 
 
-def catalogue_health_over_time(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
+def catalogue_health_over_time(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Violating rows of each catalogue constraint after each date's removals, with the ``removals`` log read as a stream.
 
     Every batch commits the removals it has read, once, and the counts follow from all of them, so neither late rows nor
