@@ -28,12 +28,12 @@ def arrival_key(df: DataFrame) -> DataFrame:
 
 
 def _ranged(df: DataFrame, order: list[str], partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The numbering below reads the same partitions twice, so they are pinned
+    checkpoint_root(df.sparkSession)
+    # Without a number given, small neighbouring partitions are merged, so that a short table isn't read
+    # in hundreds of parts by every later step.  The numbering below reads the same partitions twice, so they are pinned
     # with a reliable checkpoint in the shared checkpoint folder.
-    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    by = [partitions, *order] if partitions else order
+    return df.repartitionByRange(*by).sortWithinPartitions(*order).checkpoint(eager=True)
 
 
 def dense_positions(

@@ -75,12 +75,16 @@ def last_before(df: DataFrame, keys: list[str], order: list[str], value: str, ou
 
 def next_after(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
                span: int | None = None) -> DataFrame:
-    """The smallest non-NULL ``value`` among the key's rows strictly after each row."""
+    """The smallest non-NULL ``value`` among the key's rows strictly after each row.
+
+    Rows are walked from the last to the first, so that each adds to what is known; a frame from
+    the next row to the end would be read again for every row.
+    """
     b = df.withColumn("__b", _bucket(order[0], span or BUCKET_SPAN))
     heads = b.groupBy(*keys, "__b").agg(F.min(value).alias("__m"))
-    carry = heads.select(
-        *keys, "__b", F.min("__m").over(_by_bucket(keys, 1, Window.unboundedFollowing)).alias("__carry"))
-    inside = Window.partitionBy(*keys, "__b").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*keys).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1)
+    carry = heads.select(*keys, "__b", F.min("__m").over(later).alias("__carry"))
+    inside = Window.partitionBy(*keys, "__b").orderBy(*(F.desc(c) for c in order)).rowsBetween(Window.unboundedPreceding, -1)
     return (
         _attach(b.withColumn("__in", F.min(value).over(inside)), carry, keys, ["__carry"])
         .withColumn(out, F.least("__in", "__carry"))

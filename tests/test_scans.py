@@ -3,6 +3,7 @@ import random
 import pytest
 
 from cadenza.operators import scans
+from cadenza.operators.ordering import dense_positions
 from helpers import rows_of
 
 
@@ -46,3 +47,14 @@ def test_scans_match_brute_force(spark, span, kind):
     result = {r[1]: r[3] for r in rows_of(got)}
     assert len(result) == len(rows)
     assert result == want
+
+
+def test_next_after_reads_no_frame_again_for_every_row(spark):
+    df = scans.next_after(spark.createDataFrame(made_up_rows(), "k string, t long, v long"), ["k"], ["t"], "v", "out")
+    assert "unboundedfollowing" not in df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_short_tables_are_numbered_in_few_partitions(spark):
+    numbered = dense_positions(spark.range(100).withColumnRenamed("id", "t"), ["t"], out="n")
+    assert sorted(rows_of(numbered)) == [(t, t + 1) for t in range(100)]
+    assert numbered.rdd.getNumPartitions() < int(spark.conf.get("spark.sql.shuffle.partitions"))

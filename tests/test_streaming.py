@@ -139,7 +139,7 @@ def test_removal_log_resumes(spark, scratch, monkeypatch):
 
 
 @pytest.mark.parametrize("run, log", [
-    (L.request_counts_per_hour, "contact_requests"), (L.stream_removals, "removals")])
+    (L.request_counts_per_hour, "contact_requests"), (L.stream_contact_requests, "contact_requests"), (L.stream_removals, "removals")])
 def test_all_waiting_files_form_one_batch(spark, scratch, run, log):
     table, step, files = split_log(data_dir("sf0.001"), f"{scratch}/tables", log, 3)
     for i, f in enumerate(files):
