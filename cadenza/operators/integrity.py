@@ -127,18 +127,19 @@ def unique_violations(df: DataFrame, decl: S.Table, column: str) -> DataFrame:
 def foreign_key_violations(child: DataFrame, parent: DataFrame, decl: S.Table, ref: S.Ref) -> DataFrame:
     """Non-NULL reference values that match no parent row, with their child row count.
 
-    The child is counted per value before the anti join, so a hot value (one
-    compilation holding a tenth of all links) is a single row at the join.
+    Child and parent values meet in one aggregate, combined map-side, so a hot value (one compilation
+    holding a tenth of all links) is a few rows when shuffled, and a task holds each value once.
     """
-    counted = (
-        child.where(F.col(ref.column).isNotNull())
-        .groupBy(ref.column).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-    )
-    keys = parent.select(F.col(ref.parent_column).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-    return counted.join(keys, F.col(ref.column) == F.col("__pk"), "left_anti").select(
+    def values(df: DataFrame, column: str, children: int) -> DataFrame:
+        return df.where(F.col(column).isNotNull()).select(
+            F.col(column).alias("__value"), F.lit(children).alias("__children"), F.lit(1 - children).alias("__parents"))
+
+    met = values(child, ref.column, 1).unionByName(values(parent, ref.parent_column, 0)).groupBy("__value").agg(
+        F.sum("__children").alias("row_count"), F.sum("__parents").alias("__parents"))
+    return met.where("__parents = 0").select(
         F.lit(decl.name).alias("child_table"),
         F.lit(ref.column).alias("fk_column"),
-        F.col(ref.column).cast("bigint").alias("fk_value"),
+        F.col("__value").cast("bigint").alias("fk_value"),
         "row_count",
     )
 

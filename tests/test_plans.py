@@ -43,3 +43,7 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_longest_track_is_a_top_k(spark):
     text = plan(C.longest_track(Tables(spark, data_dir("sf0.001"))))
     assert "TakeOrderedAndProject" in text
+
+
+def test_references_are_checked_without_a_join(spark):
+    assert "Join" not in plan(I.check_foreign_key(Tables(spark, data_dir("sf0.001"))))
