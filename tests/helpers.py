@@ -52,3 +52,20 @@ def key_of(text):
     """Text without outer white space, with single spaces inside and in lower case."""
     spaced = "".join(" " if c in WHITE_SPACE else c for c in text)
     return lower(" ".join(word for word in spaced.split(" ") if word))
+
+
+def most(df, metric):
+    """The largest value that one step of a query's plan counted under ``metric`` when all its rows were read."""
+    query = df._jdf.queryExecution()
+    query.toRdd().count()
+
+    def values(node):
+        found = node.metrics().get(metric)
+        if found.isDefined():
+            yield found.get().value()
+        kind = node.getClass().getSimpleName()
+        inner = node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan() if kind.endswith("QueryStageExec") else None
+        for child in [inner] if inner else [node.children().apply(i) for i in range(node.children().size())]:
+            yield from values(child)
+
+    return max(values(query.executedPlan()))
