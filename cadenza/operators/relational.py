@@ -42,6 +42,20 @@ def keep_equal_to_min(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col) == m)
 
 
+def held_only(rows: DataFrame, parents: DataFrame, key: str, by: str, most: int = 1 << 18) -> DataFrame:
+    """Rows whose ``key`` the parents hold, also if one key has a large share of the rows.
+
+    A key with more than ``most`` rows is dealt over several tasks by its values of ``by``.  The list of such keys is
+    short, at most one for each ``most`` rows, and is therefore broadcast.
+    """
+    wide = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("__parts")).where("__parts > 1")
+    parts = F.coalesce("__parts", F.lit(1))
+    dealt = rows.join(F.broadcast(wide), key, "left").withColumn("__part", F.pmod(F.xxhash64(by), parts).cast("int"))
+    places = parents.select(key).distinct().join(F.broadcast(wide), key, "left").select(
+        key, F.explode(F.sequence(F.lit(0), parts - 1)).alias("__part"))
+    return dealt.join(places, [key, "__part"], "left_semi").select(*rows.columns)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of an ordering; planned as a per-partition top-k."""
     return df.orderBy(*order).limit(k)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cadenza import schema as S
 from cadenza.functions.text import collapse_white_space, length_without_trailing_spaces, lower_chars, strip_white_space
 from cadenza.operators.merging import merge, survivors
+from cadenza.operators.relational import held_only
 from cadenza.sources.tables import Tables, fresh_root, read_table, table_path, write_tables, written_down
 
 Db = Mapping[str, DataFrame]
@@ -118,7 +119,7 @@ def album_documents(db: Db) -> DataFrame:
     """
     artists = db["artist_album"].distinct().join(db["artists"], "artist_id").groupBy("album_id").agg(
         F.array_sort(F.collect_set(F.struct("artist_id", "name"))).alias("artists"))
-    on = db["compilation_track"].distinct().join(db["compilations"].select("compilation_id").distinct(), "compilation_id", "left_semi")
+    on = held_only(db["compilation_track"], db["compilations"], "compilation_id", by="track_id").distinct()
     on = on.groupBy("track_id").agg(F.count(F.lit(1)).alias("compilation_count"))
     tracks = db["tracks"].where(F.col("album_id").isNotNull()).distinct().join(on, "track_id", "left").groupBy("album_id").agg(
         F.array_sort(F.collect_list(F.struct(
