@@ -21,7 +21,7 @@ from cadenza.operators.scans import last_known, next_after, running_sum
 from cadenza.plans.directory import distinct_requests
 from cadenza.plans.requests import FAR_PAST, Applied, apply_requests
 from cadenza.sources.snapshots import Snapshots, changes
-from cadenza.sources.tables import Tables, fresh_root, read_table, write_table
+from cadenza.sources.tables import Tables, fresh_root, read_table, write_table, written_down
 
 FIELDS = ["first_name", "last_name", "email"]
 TABLES = ["contacts", "phones"]
@@ -211,7 +211,7 @@ def client_history(db: Mapping[str, DataFrame]) -> DataFrame:
 
     New clients are numbered in ``seq`` order from the highest id that any table names.
     """
-    requests = distinct_requests(db["contact_requests"])
+    requests = written_down(distinct_requests(db["contact_requests"]), "requests")
     applied = apply_requests(db["contacts"], db["phones"], requests)
     top = max(db[t].agg(F.coalesce(F.max("client_id"), F.lit(0))).first()[0] for t in ("contacts", "phones", "contact_requests"))
     added = applied.settled.where((F.col("op") == "add") & (F.col("status") == "ok")).select("client_id", "seq")

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cadenza import schema as S
 from cadenza.plans import changes as C
 from cadenza.sources import snapshots
 from cadenza.sources.snapshots import Snapshots
@@ -175,3 +176,18 @@ def test_history_matches_one_request_at_a_time(spark, scale):
             versions.append((*(r[c] or old[i] for i, c in enumerate(("first_name", "last_name", "email"))), *mark))
     want = ended + [(k, len(v), *v[-1], None, None) for k, v in live.items()]
     assert same_bag(rows_of(C.client_history_at(spark, data_dir(scale))), [tuple(norm(x) for x in r) for r in want])
+
+
+def test_history_reads_the_log_once(spark, scratch):
+    """What follows the first step reads each request without its copies, not the log."""
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = {
+        "contacts": [(1, "Ann", "Lee", "ann@mail.test")],
+        "phones": [(1, 1, "+1")],
+        "contact_requests": [(1, "change", 1, "Anna", None, None, None, None, at)] * 2,
+    }
+    for name, made_up in rows.items():
+        write_table(spark.createDataFrame(made_up, S.table(name).struct), scratch, name)
+    found = C.client_history_at(spark, scratch)
+    assert sorted(r[:6] for r in rows_of(found)) == [(1, 1, "Ann", "Lee", "ann@mail.test", None), (1, 2, "Anna", "Lee", "ann@mail.test", 1)]
+    assert not any("contact_requests" in file for file in found.inputFiles())
