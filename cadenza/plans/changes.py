@@ -152,7 +152,7 @@ def commit_days(spark: SparkSession, root: str, out: str | None = None, days_at_
     changes: a request that arrives after its day was committed is applied with the first day after the last one.
     """
     store = Snapshots(spark, out or fresh_root(spark, "directory-days"), root)
-    log = distinct_requests(read_table(spark, root, "contact_requests")).withColumn("day", utc_day("requested_at"))
+    log = written_down(distinct_requests(read_table(spark, root, "contact_requests")).withColumn("day", utc_day("requested_at")), "requests")
     while True:
         last, todo = store.until(), _outstanding(store, log)
         if last is not None:

@@ -13,14 +13,14 @@ with joins, windows and aggregates instead:
   per (client, number) finds that moment, and counting rows per removing
   request gives each request's ``rows_affected``.
 * Email uniqueness couples clients: a change or an add is refused while
-  another client holds the email.  Who holds what depends on which earlier
-  changes were accepted, so acceptance is solved as a fixed point.  Holding
-  intervals are rebuilt from the current guess and swept per email in time
-  order; the guess is replaced by the answers and the loop repeats until it
-  stops changing.  Each request's answer depends only on earlier requests,
-  so after k rounds the first k candidates are settled and the fixed point is
-  exactly the sequential result.  A few rounds settle nearly everything.  What is still open then belongs to long chains
-  of requests that wait for each other; these are told apart as connected components and each is decided in order by one task.
+  another client holds the email.  Most emails have one client only, and requests
+  for them are accepted.  The others, with the clients that meet there, fall into
+  connected components, and each is replayed in order by one task.  A component too
+  large for that is solved as a fixed point: holding intervals are rebuilt from the
+  current guess and swept per email in time order, the guess is replaced by the
+  answers, and the loop repeats until it stops changing.  Each answer depends only
+  on earlier requests, so after k rounds the first k candidates are settled and the
+  fixed point is exactly the sequential result.
 
 The per-key scans (per email, client, or client and number) are bucketed by
 time (``cadenza.operators.scans``), so one email or client holding a large
@@ -48,8 +48,8 @@ from cadenza.sources.tables import Tables, checkpoint_root, written_down
 FAR_PAST = -(2**62)
 FAR_FUTURE = 2**62
 
-#: Rounds before chains are settled on their own, and rows of a chain that one task takes at most.
-ROUNDS, REPLAYED = 4, 200_000
+#: Rows of a component that one task replays at most, and rows up to which small components are replayed together.
+REPLAYED, TOGETHER = 200_000, 20_000
 
 NAME_LIMIT = dict(S.CONTACTS.limits)["first_name"]
 EMAIL_LIMIT = dict(S.CONTACTS.limits)["email"]
@@ -134,26 +134,48 @@ def _holders_sweep(intervals: DataFrame, queries: DataFrame) -> DataFrame:
     return swept.where(F.col("typ") == 0).select("seq", "holders")
 
 
-def _components(cands: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Name the group of each candidate and of each stored client that they may meet.
+def _contested(cands: DataFrame, cstate: DataFrame) -> DataFrame:
+    """Emails that a request asks for and somebody else asks for or holds from the start.
 
-    Candidates can only touch each other through a client or an email, so groups are settled independently.
+    Every other request for an email is accepted, whatever happens to the rest.
     """
-    def node(col: str) -> Column:
-        return F.xxhash64(F.lit(col), F.col(col))
+    is_add = F.col("op") == "add"
+    sides = cands.select("email", F.when(~is_add, F.col("client_id")).alias("client"), is_add.cast("int").alias("new"), F.lit(1).alias("ask"))
+    sides = sides.unionByName(cstate.where(F.col("email0").isNotNull()).select(
+        F.col("email0").alias("email"), F.col("client_id").alias("client"), F.lit(0).alias("new"), F.lit(0).alias("ask")))
+    found = sides.groupBy("email").agg(
+        F.max("ask").alias("ask"), F.sum("new").alias("new"), F.min("client").alias("low"), F.max("client").alias("high"))
+    clients = F.when(F.col("low").isNull(), 0).when(F.col("low") == F.col("high"), 1).otherwise(2)
+    return found.where((F.col("ask") == 1) & (F.col("new") + clients > 1)).select("email").checkpoint()
 
-    links = cands.where(F.col("client_id").isNotNull()).select("client_id", "email").unionByName(stored.select("client_id", "email"))
-    links = links.where(F.col("email").isNotNull())
-    groups = connected_components(links.select(node("client_id").alias("a"), node("email").alias("b"))).checkpoint()
 
-    def named(df: DataFrame, by: Column) -> DataFrame:
-        return df.withColumn("id", by).join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("id")
+def _chains(cands: DataFrame, cstate: DataFrame) -> DataFrame:
+    """Everything that decides who gets a contested email, with the ``component`` it belongs to.
 
-    return named(cands, node("email")), named(stored, node("client_id"))
+    These are the requests for such emails, all email changes of the clients that ask for or hold one, and those clients as they
+    are stored, without a ``seq``.  Contested emails can only touch each other through a client, so components are settled independently.
+    """
+    contested = _contested(cands, cstate)
+    changes, adds = cands.where(F.col("op") == "change"), cands.where(F.col("op") == "add")
+    named = changes.select("client_id", "email").unionByName(cstate.select("client_id", F.col("email0").alias("email")))
+    met = named.join(contested, "email", "left_semi").select("client_id", F.xxhash64("email").alias("id")).checkpoint()
+    clients = met.groupBy("client_id").agg(F.min("id").alias("id"))
+    links = met.join(clients.withColumnRenamed("id", "first"), "client_id").where("id <> first").select("first", "id")
+    groups = connected_components(links).checkpoint()
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).drop("id")
+
+    clients = placed(clients).checkpoint()
+    stored = cstate.join(clients, "client_id").select(
+        F.lit(None).cast("bigint").alias("seq"), F.col("del_ord").alias("ord"), F.lit(None).cast("string").alias("op"),
+        "client_id", F.col("email0").alias("email"), "component")
+    adds = placed(adds.join(contested, "email", "left_semi").withColumn("id", F.xxhash64("email")))
+    return changes.join(clients, "client_id").unionByName(adds).unionByName(stored).checkpoint()
 
 
 def _replay(rows: pa.Table) -> pa.Table:
-    """Decide the candidates of one group one after the other."""
+    """Decide the candidates of some components one after the other."""
     own: dict[int, str | None] = {}
     held: dict[str, set] = {}
     gone, asks = [], []
@@ -182,31 +204,27 @@ def _replay(rows: pa.Table) -> pa.Table:
     return pa.table([pa.array([a[k] for a in answers], t) for k, t in ((0, pa.int64()), (1, pa.bool_()))], names=["seq", "ok"])
 
 
-def _settle_chains(cands: DataFrame, cstate: DataFrame, ok: DataFrame, changed: DataFrame) -> tuple[DataFrame, int]:
-    """Settle what several rounds have left open: long chains of requests that depend on each other.
+def _refused(cands: DataFrame, cstate: DataFrame) -> tuple[DataFrame, int]:
+    """The ``seq`` of each email-bearing add and change that is refused (see module notes), and the rounds it took.
 
-    Groups without a change in the last round are settled.  Of the others, each is decided in order by one task,
-    unless it has more than ``REPLAYED`` rows; those go through further rounds.
+    Components are replayed in order, many small ones by one task, unless they have more than ``REPLAYED`` rows; those go through rounds.
     """
-    emails, clients = cands.select("email").distinct(), cands.select("client_id").distinct()
-    holders = cstate.select("client_id", F.col("email0").alias("email"), F.col("del_ord").alias("ord"))
-    stored = holders.join(emails, "email", "left_semi").unionByName(holders.join(clients, "client_id", "left_semi")).distinct()
-    cands, stored = _components(cands, stored)
-    cands = cands.checkpoint()
-    open_groups = cands.join(changed, "seq", "left_semi").select("component").distinct()
-    asks = cands.join(open_groups, "component", "left_semi")
-    rows = asks.unionByName(stored.withColumns({"seq": F.lit(None).cast("bigint"), "op": F.lit(None).cast("string")}))
-    sizes = rows.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.count("seq").alias("asks")).where("asks > 0").checkpoint()
-    small = rows.join(sizes.where(F.col("n") <= REPLAYED), "component", "left_semi")
-    replayed = small.groupBy("component").applyInArrow(_replay, "seq long, ok boolean").checkpoint()
-    large = asks.join(sizes.where(F.col("n") > REPLAYED), "component", "left_semi").drop("component")
-    more, rounds = _resolve_emails(large, cstate, chains=False)
-    decided = replayed.unionByName(more)
-    return ok.join(decided.select("seq"), "seq", "left_anti").unionByName(decided).checkpoint(), rounds
-
-
-def _resolve_emails(cands: DataFrame, cstate: DataFrame, chains: bool = True) -> tuple[DataFrame, int]:
-    """Accept or refuse every email-bearing add and change (see module notes)."""
+    rows = _chains(cands, cstate)
+    large = rows.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > REPLAYED).select("component").checkpoint()
+    some, rounds = not large.isEmpty(), 0
+    small = rows.join(F.broadcast(large), "component", "left_anti") if some else rows
+    tasks = rows.count() // TOGETHER + 1
+    small = small.withColumn("task", F.pmod("component", F.lit(tasks))).repartition(tasks, "task")
+    answers = small.groupBy("task").applyInArrow(_replay, "seq long, ok boolean")
+    if some:
+        asks = rows.where(F.col("seq").isNotNull()).join(F.broadcast(large), "component", "left_semi").drop("component")
+        more, rounds = _resolve_in_rounds(asks, cstate)
+        answers = answers.unionByName(more)
+    return answers.where("not ok").select("seq").checkpoint(), rounds
+
+
+def _resolve_in_rounds(cands: DataFrame, cstate: DataFrame) -> tuple[DataFrame, int]:
+    """Accept or refuse requests for emails, all at once and again until no answer changes."""
     emails = cands.select("email").distinct()
     # Stored holders of the emails in question; the rest of the directory cannot clash.
     stored = (
@@ -273,9 +291,6 @@ def _resolve_emails(cands: DataFrame, cstate: DataFrame, chains: bool = True) ->
         ok = answer
         if changed.isEmpty():
             return ok, rounds
-        if chains and rounds == ROUNDS:
-            ok, more = _settle_chains(cands, cstate, ok, changed)
-            return ok, rounds + more
 
 
 def apply_requests(
@@ -309,23 +324,24 @@ def apply_requests(
     stored = contacts.where(F.col("client_id").isNotNull()).dropDuplicates(["client_id"])
     cstate = (
         stored.select("client_id", F.col("email").alias("email0"))
-        .join(dels, "client_id", "left").checkpoint(eager=True)
+        .join(dels, "client_id", "left")
     )
+    cstate = written_down(cstate, "clients")
     rc = (
         r.join(cstate.select("client_id", F.lit(True).alias("known"), "del_ord"), "client_id", "left")
         .withColumn("known", F.coalesce("known", F.lit(False)))
         .withColumn("exists_now", F.col("known") & (F.col("del_ord").isNull() | (F.col("ord") < F.col("del_ord"))))
     )
-    rc = _row_checks(rc).checkpoint(eager=True)
+    rc = written_down(_row_checks(rc), "checked")
 
     # --- email acceptance -----------------------------------------------------
     cands = rc.where(F.col("pre") == "candidate").select("seq", "ord", "op", "client_id", "email")
-    accepted, rounds = _resolve_emails(cands, cstate)
-    settled = rc.join(accepted, "seq", "left").withColumn(
+    refused, rounds = _refused(cands, cstate)
+    settled = written_down(rc.join(refused.withColumn("refused", F.lit(True)), "seq", "left").withColumn(
         "status",
-        F.when(F.col("pre") == "candidate", F.when(F.col("ok"), "ok").otherwise("unique"))
+        F.when(F.col("pre") == "candidate", F.when(F.col("refused"), "unique").otherwise("ok"))
         .otherwise(F.col("pre")),
-    ).drop("ok").checkpoint(eager=True)
+    ).drop("refused"), "settled")
 
     # --- phone rows and their removal ---------------------------------------
     added_phones = settled.where((F.col("op") == "add_phone") & (F.col("status") == "ok")).select(
@@ -348,11 +364,11 @@ def apply_requests(
         # No number is deleted one by one, so the per-number scan (a shuffle of
         # every phone row) is not needed.
         scanned = timeline.withColumn("next_dp", F.lit(None).cast("bigint"))
-    fates = (
+    fates = written_down(
         scanned.where(F.col("is_item") == 1).withColumnRenamed("t", "created")
         .join(cstate.select("client_id", "del_ord"), "client_id", "left")
-        .withColumn("removed_at", F.least("next_dp", "del_ord"))
-        .checkpoint(eager=True)
+        .withColumn("removed_at", F.least("next_dp", "del_ord")),
+        "phones",
     )
     by_dp = fates.where(F.col("removed_at") == F.col("next_dp")).groupBy(
         F.col("next_dp").alias("ord")).agg(F.count(F.lit(1)).alias("n_dp"))
@@ -372,14 +388,14 @@ def apply_requests(
         .when(F.col("op") == "delete_phone", n_dp)
         .otherwise(1)
     )
-    outcomes = out.select(
+    outcomes = written_down(out.select(
         "seq", "op", status.alias("status"),
         F.when(F.col("op") == "add", F.when(is_ok, new_id)).otherwise(F.col("client_id")).cast("bigint").alias("client_id"),
         rows.cast("bigint").alias("rows_affected"),
         F.when((F.col("op") == "delete") & is_ok, F.coalesce(F.col("n_del"), F.lit(0))).otherwise(0)
         .cast("bigint").alias("phones_removed"),
         "ord",
-    ).checkpoint(eager=True)
+    ), "outcomes")
 
     # --- resulting tables -------------------------------------------------------
     ok_adds = settled.where((F.col("op") == "add") & (F.col("status") == "ok"))
@@ -416,5 +432,6 @@ def apply_requests(
 def request_outcome_summary_at(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts of the whole request log by operation and status; no table is written."""
     db = Tables(spark, root)
-    applied = apply_requests(db["contacts"], db["phones"], distinct_requests(db["contact_requests"]))
+    requests = written_down(distinct_requests(db["contact_requests"]), "requests")
+    applied = apply_requests(db["contacts"], db["phones"], requests)
     return applied.outcomes.groupBy("op", "status").agg(F.count(F.lit(1)).alias("requests"))

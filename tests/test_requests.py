@@ -129,3 +129,18 @@ def test_long_chains_settle_in_few_rounds(spark, monkeypatch, replayed):
     assert {r[0]: r for r in rows_of(applied.outcomes.drop("ord"))} == want
     assert same_bag(rows_of(applied.contacts), want_contacts)
     assert applied.rounds <= (4 if replayed > 5 else 20)
+
+
+def test_only_shared_emails_are_decided_in_order(spark):
+    """Two clients swap over one email, the others ask for emails of their own.  All clients are made up for the test."""
+    contacts = [(i, "A", "A", f"{i}@t") for i in range(1, 8)]
+    none = {"first_name": None, "last_name": None, "phone_number": None, "phones": None}
+    asked = [(1, 2, "1@t"), (2, 1, "own@t"), (3, 2, "1@t"), (4, 3, "third@t"), (5, 3, "3@t"), (6, 4, "4@t"), (7, 5, "2@t")]
+    reqs = [{"seq": s, "op": "change", "client_id": c, "email": e, **none} for s, c, e in asked]
+    schema = "seq long, op string, client_id long, first_name string, last_name string, email string, phone_number string, phones array<string>"
+    applied = Q.apply_requests(
+        spark.createDataFrame(contacts, "client_id long, first_name string, last_name string, email string"),
+        spark.createDataFrame([], "phone_id long, client_id long, phone_number string"), spark.createDataFrame(reqs, schema))
+    want, _, _ = simulate(contacts, [], reqs)
+    assert {r[0]: r for r in rows_of(applied.outcomes.drop("ord"))} == want
+    assert applied.rounds == 0
