@@ -56,6 +56,15 @@ def held_only(rows: DataFrame, parents: DataFrame, key: str, by: str, most: int
     return dealt.join(places, [key, "__part"], "left_semi").select(*rows.columns)
 
 
+def parts_for(*tables: DataFrame, most: int = 1 << 18) -> int:
+    """How many parts to deal tables into so that each gets about ``most`` rows, however large the tables are.
+
+    Spark's own number of partitions is fixed, and before a shuffle it aggregates whole pieces of a file, so what
+    one task holds would grow with the table.  ``repartition`` by key into this many parts ahead of an aggregate avoids both.
+    """
+    return sum(t.count() for t in tables) // most + 1
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of an ordering; planned as a per-partition top-k."""
     return df.orderBy(*order).limit(k)
