@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cadenza import schema as S
 from cadenza.functions.text import length_without_trailing_spaces
+from cadenza.operators.relational import parts_for
 from cadenza.plans.maintenance import removal_times
 from cadenza.sources.tables import checkpoint_root
 
@@ -44,10 +45,16 @@ def _rules(decl: S.Table) -> list[tuple[str, str, Column]]:
     return rules + [("length", c, F.coalesce(length_without_trailing_spaces(c) > n, F.lit(False))) for c, n in decl.limits]
 
 
-def _slim(rows: DataFrame, decl: S.Table) -> DataFrame:
-    """What the counts need of a table, written down because every constraint reads it: no texts but unique ones."""
+def _slim(rows: DataFrame, decl: S.Table, parts: int) -> DataFrame:
+    """What the counts need of a table, written down because every constraint reads it: no texts but unique ones.
+
+    It is dealt by primary key into parts of bounded size, so that what a task holds doesn't grow with the table.
+    ``__shared`` marks the few rows whose key is incomplete or held by other rows too.
+    """
     kept = dict.fromkeys([*decl.key, *decl.unique, *(r.column for r in decl.refs)])
-    return rows.select(*kept, "__rm", *(bad.alias(f"__bad{i}") for i, (*_, bad) in enumerate(_rules(decl)))).checkpoint()
+    slim = rows.select(*kept, "__rm", *(bad.alias(f"__bad{i}") for i, (*_, bad) in enumerate(_rules(decl)))).repartition(parts, *decl.key)
+    incomplete = reduce(lambda a, b: a | b, (F.col(k).isNull() for k in decl.key))
+    return slim.withColumn("__shared", incomplete | (F.count(F.lit(1)).over(Window.partitionBy(*decl.key)) > 1)).checkpoint()
 
 
 def _row_rules(rows: DataFrame, decl: S.Table) -> DataFrame:
@@ -83,12 +90,13 @@ def _shared(rows: DataFrame, decl: S.Table, kind: str, key: list[str]) -> DataFr
     return _named(steps, decl.name, kind, ",".join(key))
 
 
-def _broken(child: DataFrame, parent: DataFrame, decl: S.Table, ref: S.Ref) -> DataFrame:
+def _broken(child: DataFrame, parent: DataFrame, decl: S.Table, ref: S.Ref, parts: int) -> DataFrame:
     """Rows whose reference names no row of the parent table."""
     counted = child.where(F.col(ref.column).isNotNull()).groupBy(F.col(ref.column).alias("__key"), "__rm").agg(F.count(F.lit(1)).alias("n"))
-    held = parent.groupBy(F.col(ref.parent_column).alias("__key")).agg(F.max(F.coalesce("__rm", F.lit(NEVER))).alias("__until"))
+    held = parent.select(F.col(ref.parent_column).alias("__key"), "__rm").repartition(parts, "__key")
+    held = held.groupBy("__key").agg(F.max(F.coalesce("__rm", F.lit(NEVER))).alias("__until"))
     starts, ends = F.coalesce("__until", F.lit(START)), F.coalesce("__rm", F.lit(NEVER))
-    broken = counted.join(held, "__key", "left").where(starts < ends)
+    broken = counted.repartition(parts, "__key").join(held, "__key", "left").where(starts < ends)
     return _named(broken.select(_steps((starts, F.col("n")), (ends, -F.col("n")))), decl.name, "foreign_key", ref.column)
 
 
@@ -100,13 +108,14 @@ def health_by_day(db: Mapping[str, DataFrame], removals: DataFrame, day: str = "
     """
     checkpoint_root(removals.sparkSession)
     tagged = removal_times(db, removals, day, stored_only=False)
-    tagged = {t.name: _slim(tagged[t.name], t) for t in S.CATALOGUE}
+    parts_of = {t.name: parts_for(db[t.name]) for t in S.CATALOGUE}
+    tagged = {t.name: _slim(tagged[t.name], t, parts_of[t.name]) for t in S.CATALOGUE}
     parts = []
     for t in S.CATALOGUE:
         parts.append(_row_rules(tagged[t.name], t))
-        parts.append(_shared(tagged[t.name], t, "primary_key", list(t.key)))
+        parts.append(_shared(tagged[t.name].where("__shared"), t, "primary_key", list(t.key)))
         parts += [_shared(tagged[t.name], t, "unique", [c]) for c in t.unique]
-        parts += [_broken(tagged[t.name], tagged[r.parent], t, r) for r in t.refs]
+        parts += [_broken(tagged[t.name], tagged[r.parent], t, r, max(parts_of[t.name], parts_of[r.parent])) for r in t.refs]
     name = ["table_name", "constraint_kind", "columns"]
     constraints = F.array(*(
         F.struct(*(F.lit(x).alias(n) for x, n in zip((t.name, kind, columns), name)))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cadenza import schema as S
+from cadenza.plans import health as H
 from cadenza.sources.snapshots import Snapshots
 from cadenza.streaming import logs as L
 from data import data_dir
@@ -79,3 +80,11 @@ def test_restart_counts_nothing_twice(spark, scratch, monkeypatch):
     got = L.catalogue_health_over_time(spark, f"{scratch}/tables", f"{scratch}/out")
     assert Snapshots(spark, f"{scratch}/out", root).records("removals").count() == rows.num_rows
     assert same_bag(rows_of(got), list(counts_by_date(root)))
+
+
+def test_tables_are_dealt_by_key(spark):
+    """However many rows a table has, a task counts one part; rows that share a key or lack it are marked on the way."""
+    rows = spark.createDataFrame([(i, 1, None) for i in (1, 2, 2, 3, 4, 5)] + [(None, 1, None)], "compilation_id long, track_id long, __rm long")
+    slim = H._slim(rows, S.table("compilation_track"), 7)
+    assert slim.rdd.getNumPartitions() == 7
+    assert sorted(str(r.compilation_id) for r in slim.where("__shared").collect()) == ["2", "2", "None"]
