@@ -93,7 +93,8 @@ def apply_log(spark: SparkSession, root: str, out: str | None = None, op: str |
     Requests that arrive later are applied by the next call with the same ``out``, after those already committed.
     """
     store = Snapshots(spark, out or fresh_root(spark, f"directory-{op or 'all'}"), root)
-    todo, last = _outstanding(store, distinct_requests(read_table(spark, root, "contact_requests"), op)), store.until()
+    todo = _outstanding(store, distinct_requests(read_table(spark, root, "contact_requests"), op))
+    todo, last = written_down(todo, "requests"), store.until()
     if last is None or not todo.isEmpty():
         commit_requests(store, todo, (last or 0) + 1)
     return store

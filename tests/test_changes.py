@@ -191,3 +191,11 @@ def test_history_reads_the_log_once(spark, scratch):
     found = C.client_history_at(spark, scratch)
     assert sorted(r[:6] for r in rows_of(found)) == [(1, 1, "Ann", "Lee", "ann@mail.test", None), (1, 2, "Anna", "Lee", "ann@mail.test", 1)]
     assert not any("contact_requests" in file for file in found.inputFiles())
+
+
+def test_copies_of_requests_are_removed_once(spark, scratch, monkeypatch):
+    """The steps that apply a log read it as written down, without looking for copies again."""
+    plans = []
+    monkeypatch.setattr(C, "commit_requests", lambda store, requests, at: plans.append(requests._jdf.queryExecution().executedPlan().toString()))
+    C.apply_log(spark, data_dir("sf0.001"), f"{scratch}/log")
+    assert len(plans) == 1 and "Aggregate" not in plans[0] and "Exchange" not in plans[0]
